@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tierline.context import RunContext, default_context
-from tierline.plans import silver
+from tierline.plans import silver, star
 from tierline.session import apply_job_conf, new_work_dir
 from tierline.sources.tables import read_source, register_table, write_table
 
@@ -50,6 +50,30 @@ class Inputs:
     def silver_payments(self) -> DataFrame:
         return silver.cleanse_payments(self.raw("payments"), self.ctx)
 
+    @cached_property
+    def fact_trips(self) -> DataFrame:
+        return star.fact_trips(self.silver_trips)
+
+    @cached_property
+    def dim_driver(self) -> DataFrame:
+        return star.dim_driver(self.silver_drivers)
+
+    @cached_property
+    def dim_customer(self) -> DataFrame:
+        return star.dim_customer(self.silver_customers)
+
+    @cached_property
+    def dim_location(self) -> DataFrame:
+        return star.dim_location(self.silver_locations)
+
+    @cached_property
+    def dim_date(self) -> DataFrame:
+        return star.dim_date(self.silver_trips, self.raw("holidays"))
+
+    @cached_property
+    def fact_with_city(self) -> DataFrame:
+        return star.with_pickup_city(self.fact_trips, self.dim_location)
+
 
 def persist_table(spark: SparkSession, df: DataFrame, name: str, database: str,
                   partition_by: Sequence[str] | None = None, mode: str = "overwrite") -> DataFrame:

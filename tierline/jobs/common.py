@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierline.context import RunContext, default_context
 from tierline.plans import silver, star
-from tierline.session import apply_job_conf, new_work_dir
+from tierline.session import apply_job_conf, new_work_dir, work_root
 from tierline.sources.tables import read_source, register_table, write_table
 
 
@@ -23,6 +23,7 @@ class Inputs:
 
     def __init__(self, spark: SparkSession, folder: str, ctx: RunContext | None = None):
         apply_job_conf(spark)
+        work_root(spark)
         self.spark = spark
         self.folder = folder
         self.ctx = ctx or default_context()

@@ -27,9 +27,12 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str = "local[*]", app: str = "tierline", shuffle_partitions: int = 8,
-                  extra: dict[str, str] | None = None) -> SparkSession:
+                  extra: dict[str, str] | None = None, driver_memory: str = "16g") -> SparkSession:
+    """A session with the recommended settings (used by tests and local runs; on a
+    cluster the submitter configures the session)."""
     builder = SparkSession.builder.master(master).appName(app)
     conf = dict(RECOMMENDED_CONF)
+    conf["spark.driver.memory"] = driver_memory
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf["spark.ui.enabled"] = "false"
     conf.update(extra or {})

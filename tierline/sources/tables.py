@@ -49,9 +49,13 @@ def cluster_for_write(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 
     size = estimated_size_bytes(df)
     if size is None or size > REBALANCE_ABOVE_BYTES:
-        return df.hint("rebalance", *partition_by)
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, *partition_by)
+        clustered = df.hint("rebalance", *partition_by)
+    else:
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        clustered = df.repartition(n, *partition_by)
+    # The writer needs rows grouped by partition value within each task; sorting
+    # here, right after the shuffle, keeps that sort out of the upstream stages.
+    return clustered.sortWithinPartitions(*partition_by)
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite",

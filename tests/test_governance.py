@@ -1,7 +1,6 @@
 """Governance, audit and skew jobs against their reference SQL."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from oracle import assert_matches
 from tierline.jobs import governance, governance_sql

@@ -72,6 +72,16 @@ def test_replay_counts_every_quarantined_trip(spark, sf001):
 
 
 def test_compacted_files_respect_row_limit(spark, sf001):
-    import glob
     out = history.compact_trip_files(spark, sf001, rows_per_file=5)
     assert out.count() == duckdb_result(sf001, history_sql.COMPACT_TRIP_FILES_SQL)[1].__len__()
+
+
+def test_shallow_clone_is_pinned(spark, sf001):
+    from tierline.jobs.common import Inputs
+    from tierline.operators import history as hist
+    from tierline.plans import trip_history as th
+
+    h = th.build_history(Inputs(spark, sf001).raw("trips"))
+    view = hist.shallow_clone(h, ["TripCode"], 50, "trips_v50")
+    assert view.count() == hist.as_of_version(h, ["TripCode"], 50).count()
+    assert spark.sql("SELECT count(*) FROM trips_v50").first()[0] == view.count()

@@ -4,7 +4,6 @@ travel, restore, clone, retention, compaction and clustering."""
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,7 +98,7 @@ def clone_trips_snapshot(spark: SparkSession, folder: str, ctx: RunContext | Non
     inp = Inputs(spark, folder, ctx)
     history = _history(spark, inp)
     snapshot = hist.as_of_version(history, KEYS, version).select(*th.SNAPSHOT_COLUMNS)
-    return persist_at(spark, snapshot, new_work_dir(spark, "clone_trips"))
+    return hist.deep_clone(snapshot, f"{new_work_dir(spark, 'clone_trips')}/table")
 
 
 def expire_trip_history(spark: SparkSession, folder: str, ctx: RunContext | None = None,
@@ -135,9 +134,3 @@ def cluster_trips_by_driver_date(spark: SparkSession, folder: str, ctx: RunConte
     stored = persist_at(spark, clustered, new_work_dir(spark, "silver_trips_clustered"))
     return stored.select("TripCode", "DriverID", "trip_date", "TotalAmount")
 
-
-def files_of(path: str) -> list[str]:
-    out = []
-    for root, _, names in os.walk(path.replace("file:", "")):
-        out += [os.path.join(root, n) for n in names if n.endswith(".parquet")]
-    return out

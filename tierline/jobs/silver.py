@@ -9,6 +9,7 @@ from tierline.context import RunContext
 from tierline.jobs.common import Inputs, persist_table
 from tierline.plans import silver
 from tierline.plans.audit import append_job_audit
+from tierline.sources.incremental import counted
 
 
 def silver_locations(spark: SparkSession, folder: str, ctx: RunContext | None = None) -> DataFrame:
@@ -27,10 +28,13 @@ def silver_customers(spark: SparkSession, folder: str, ctx: RunContext | None =
 
 
 def silver_trips(spark: SparkSession, folder: str, ctx: RunContext | None = None) -> DataFrame:
-    """Full refresh of Silver trips, partitioned by trip date, plus one job audit row."""
+    """Full refresh of Silver trips, partitioned by trip date, plus one job audit row.
+    Rows read and written are counted while the table is written, not by rescans."""
     inp = Inputs(spark, folder, ctx)
-    stored = persist_table(spark, inp.silver_trips, "trips", "silver", partition_by=["trip_date"])
-    append_job_audit(spark, inp.ctx, source=inp.raw("trips"), written=stored, target="trips_silver")
+    raw, read = counted(inp.raw("trips"), "read")
+    out, wrote = counted(silver.cleanse_trips(raw, inp.ctx), "written")
+    stored = persist_table(spark, out, "trips", "silver", partition_by=["trip_date"])
+    append_job_audit(spark, inp.ctx, read.get.get("rows", 0), wrote.get.get("rows", 0), "trips_silver")
     return stored
 
 

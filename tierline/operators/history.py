@@ -172,6 +172,21 @@ def restore_version(history: DataFrame, keys: Sequence[str], version: int, compa
         F.lit(commit_ts).cast("timestamp_ntz").alias("_commit_ts"))
 
 
+def shallow_clone(history: DataFrame, keys: Sequence[str], version: int, name: str) -> DataFrame:
+    """A read-only snapshot pinned at ``version`` that copies no data: a temporary
+    view over the history, which later versions do not change."""
+    snapshot = as_of_version(history, keys, version).drop(*HISTORY_COLUMNS)
+    snapshot.createOrReplaceTempView(name)
+    return snapshot.sparkSession.table(name)
+
+
+def deep_clone(df: DataFrame, path: str) -> DataFrame:
+    """An independent physical copy of ``df`` at ``path``."""
+    schema = df.schema
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(schema).parquet(path)
+
+
 def expire_history(history: DataFrame, keys: Sequence[str], now: dt.datetime, hours: int = 168) -> DataFrame:
     """Keep rows committed after ``now - hours`` and, per key, its newest row at or
     before that cutoff; every state from the cutoff on stays reproducible."""

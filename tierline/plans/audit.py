@@ -43,10 +43,9 @@ def job_audit_rows(spark: SparkSession, ctx: RunContext, rows: list[dict]) -> Da
     return spark.createDataFrame(data, JOB_AUDIT_SCHEMA)
 
 
-def append_job_audit(spark: SparkSession, ctx: RunContext, source: DataFrame, written: DataFrame,
-                     target: str) -> DataFrame:
+def append_job_audit(spark: SparkSession, ctx: RunContext, processed: int, written: int, target: str) -> DataFrame:
     """One audit row for a full-refresh write: rows read and rows written."""
-    row = {"TargetTable": target, "RecordsProcessed": source.count(), "RecordsInserted": written.count()}
+    row = {"TargetTable": target, "RecordsProcessed": processed, "RecordsInserted": written}
     audit = job_audit_rows(spark, ctx, [row])
     write_audit(audit, audit_path(spark, "job_audit"), ["TargetTable", "RunID"])
     return audit

@@ -30,3 +30,31 @@ def test_matches_reference(spark, sf001, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_odd_rows(spark, odd, job, sql):
     assert_matches(job(spark, odd), odd, sql)
+
+
+def test_range_rank_equals_window_rank(spark):
+    from tierline.operators.ranking import range_rank, window_rank
+
+    # Made-up values with ties, NULLs and a long run of one value.
+    rows = [(i, float(v) if v is not None else None) for i, v in
+            enumerate([5, 3, 3, None, 9, 9, 9, 1, 0, -2, None, 7] + [4] * 40 + list(range(100)))]
+    df = spark.createDataFrame(rows, "id int, v double")
+    want = sorted(window_rank(df, "v", "r").select("id", "r").collect())
+    got = sorted(range_rank(df, "v", "r", partitions=7).select("id", "r").collect())
+    assert got == want
+
+
+def test_driver_mart_ranks_the_same_at_any_size(spark, sf001):
+    from tierline.operators import ranking
+
+    small = sorted(gold.gold_driver_performance(spark, sf001).select("DriverID", "revenue_rank_overall").collect())
+    limit = ranking.SINGLE_TASK_LIMIT_BYTES
+    ranking.SINGLE_TASK_LIMIT_BYTES = 0
+    try:
+        from tierline.jobs.common import Inputs
+        from tierline.plans import marts
+        inp = Inputs(spark, sf001)
+        big = marts.driver_performance(inp.silver_trips, inp.silver_drivers, inp.ctx)
+        assert sorted(big.select("DriverID", "revenue_rank_overall").collect()) == small
+    finally:
+        ranking.SINGLE_TASK_LIMIT_BYTES = limit

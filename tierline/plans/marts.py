@@ -15,6 +15,7 @@ from tierline.context import RunContext
 from tierline.functions.columns import round_half_up
 from tierline.operators.cleanse import stamp_gold
 from tierline.operators.joins import broadcast_if_small
+from tierline.operators.ranking import global_rank
 
 COMPLETED = "COMPLETED"
 SURGE_HOURS = (7, 8, 17, 18)
@@ -49,14 +50,14 @@ def driver_performance(trips: DataFrame, drivers: DataFrame, ctx: RunContext) ->
     """Driver totals joined to the driver's attributes, then ranked by revenue
     overall and within the driver's status."""
     dims = drivers.select("DriverID", "DriverCode", "FirstName", "LastName", "Status", "HomeLocationID")
-    joined = driver_totals(trips).join(dims, "DriverID", "inner")
-    overall = Window.orderBy(F.col("total_revenue").desc())
+    joined = global_rank(driver_totals(trips).join(dims, "DriverID", "inner"), "total_revenue",
+                         "revenue_rank_overall")
     by_status = Window.partitionBy("Status").orderBy(F.col("total_revenue").desc())
     out = joined.select(
         "DriverID", "DriverCode", "FirstName", "LastName", "Status", "HomeLocationID",
         "total_trips", "total_revenue", "average_rating", "avg_trip_distance", "active_days",
         "first_trip_date", "last_trip_date", "revenue_per_day",
-        F.rank().over(overall).alias("revenue_rank_overall"),
+        F.col("revenue_rank_overall").cast("int").alias("revenue_rank_overall"),
         F.rank().over(by_status).alias("revenue_rank_within_status"),
     )
     return stamp_gold(out, ctx)

@@ -7,6 +7,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tierline.context import RunContext
 from tierline.jobs.common import Inputs, persist_at
@@ -34,14 +35,21 @@ def write_history(spark: SparkSession, raw: DataFrame, path: str) -> DataFrame:
     missing one."""
     changes = th.build_history(raw)
     if _exists(spark, path):
-        done = spark.read.schema(changes.schema).parquet(path).agg(F.max("_version")).first()[0] or 0
+        done = read_history(spark, path, changes).agg(F.max("_version")).first()[0] or 0
         changes = changes.filter(F.col("_version") > done)
-    write_table(changes, path, mode="append", partition_by=["_version"])
+    write_table(with_commit_month(changes), path, mode="append", partition_by=["_commit_month"])
     return read_history(spark, path, changes)
 
 
+def with_commit_month(history: DataFrame) -> DataFrame:
+    """History rows with ``_commit_month`` (yyyyMM), the folder level they are
+    stored under: few folders, and time-travel filters on commit time prune them."""
+    return history.withColumn("_commit_month", F.date_format("_commit_ts", "yyyyMM").cast("int"))
+
+
 def read_history(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    return spark.read.schema(like.schema).parquet(path).select(*like.columns)
+    schema = StructType([*like.schema.fields, StructField("_commit_month", IntegerType())])
+    return spark.read.schema(schema).parquet(path).select(*like.columns)
 
 
 def _history(spark: SparkSession, inp: Inputs) -> DataFrame:
@@ -88,7 +96,7 @@ def restore_trips_version(spark: SparkSession, folder: str, ctx: RunContext | No
     history = write_history(spark, inp.raw("trips"), path)
     restore = hist.restore_version(history, KEYS, version, th.compare_columns(), inp.ctx.now)
     restore = restore.select(*history.columns).checkpoint(eager=True)
-    write_table(restore, path, mode="append", partition_by=["_version"])
+    write_table(with_commit_month(restore), path, mode="append", partition_by=["_commit_month"])
     return restore.select("TripCode", "TripID", "ModifiedDate", "TotalAmount", "_op", "_version", "_commit_ts")
 
 
@@ -107,7 +115,8 @@ def expire_trip_history(spark: SparkSession, folder: str, ctx: RunContext | None
     inp = Inputs(spark, folder, ctx)
     history = _history(spark, inp)
     kept = hist.expire_history(history, KEYS, inp.ctx.now, hours)
-    stored = persist_at(spark, kept, new_work_dir(spark, "history_trips"), partition_by=["_version"])
+    stored = persist_at(spark, with_commit_month(kept), new_work_dir(spark, "history_trips"),
+                        partition_by=["_commit_month"])
     return stored.select("TripCode", "_version", "_commit_ts", "_op", "TotalAmount")
 
 

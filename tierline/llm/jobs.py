@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tierline.llm.mixing import plan_copies
 from tierline.llm.packing import pack_documents
 from tierline.llm.quality_rules import STATISTICS, fit_ngram_ratio, judge_documents
-from tierline.llm.text import read_table
+from tierline.llm.simhash import near_duplicate_groups, with_fingerprint
+from tierline.llm.text import read_table, stored
 from tierline.llm.url_filter import filter_urls
 
 URL_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
@@ -43,3 +44,11 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
     return pack_documents(read_table(spark, sf_dir, "documents")).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fingerprint of each document and the group of near-duplicates it belongs to."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    prints = stored(with_fingerprint(docs).select("doc_id", "fingerprint"), "fingerprints")
+    return prints.join(near_duplicate_groups(prints), "fingerprint").select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")

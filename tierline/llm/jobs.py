@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tierline.llm.mixing import plan_copies
 from tierline.llm.packing import pack_documents
+from tierline.llm.pii import BASE_KINDS, find_personal_data, fit_span_classifier
 from tierline.llm.quality_rules import STATISTICS, fit_ngram_ratio, judge_documents
 from tierline.llm.simhash import near_duplicate_groups, with_fingerprint
 from tierline.llm.text import read_table, stored
@@ -52,3 +53,19 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     prints = stored(with_fingerprint(docs).select("doc_id", "fingerprint"), "fingerprints")
     return prints.join(near_duplicate_groups(prints), "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each document holds personal data: counts by fixed format, and all spans."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    spans = find_personal_data(docs, fit_span_classifier(docs)).select("doc_id", "personal")
+    base = F.filter("personal", lambda span: span["kind"].isin(*BASE_KINDS))
+
+    def joined(items):
+        return F.array_join(F.transform(items, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str):
+        return F.size(F.filter("personal", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return spans.select("doc_id", *map(count, BASE_KINDS), F.sha2(joined(base), 256).alias("base_sha256"),
+                        joined("personal").alias("spans"))

@@ -57,11 +57,13 @@ def plan_copies(docs: DataFrame, weights: Sequence[float] = WEIGHTS, budget: flo
 
     A null text has size 0; rows with a null source form a source of their own. Equal rows
     may get different numbers of copies. The same rows give the same plan on every run.
+    A column ``mix`` that ``docs`` already has is replaced.
     """
     order_class = F.floor(F.log2(F.col("mix.size") + 1) * 16).cast("int")
     size = F.coalesce(F.regexp_count(F.col(text_column), F.lit(WORD)), F.lit(0)).cast("long")
-    rows = (docs.withColumn("mix", F.struct(size.alias("size"), F.col(source_column).alias("source")))
-            .withColumn("mix", F.struct("mix.*", order_class.alias("class"), F.xxhash64(id_column).alias("hash"))))
+    rows = (docs.select(F.struct("*").alias("row"), F.struct(
+                size.alias("size"), F.col(source_column).alias("source"), F.col(id_column).alias("id")).alias("mix"))
+            .withColumn("mix", F.struct("mix.*", order_class.alias("class"), F.xxhash64("mix.id").alias("hash"))))
     classes = stored(rows.groupBy("mix.source", "mix.class").agg(
         F.sum("mix.size").alias("size"), F.count(F.lit(1)).alias("docs")), "mix_classes")
     targets = source_targets(classes.groupBy("source").agg(F.sum("size").alias("source_size")),
@@ -82,16 +84,20 @@ def plan_copies(docs: DataFrame, weights: Sequence[float] = WEIGHTS, budget: flo
     slices = stored(slices, "mix_slices")
     placed = sliced.join(slices, F.col("of").eqNullSafe(F.col("s_of")) & (F.col("of_class") == F.col("s_class"))
                          & (F.col("slice") == F.col("s_slice")), "left")
-    within = Window.partitionBy("of", "of_class", "slice").orderBy("mix.size", "mix.hash", id_column)
+    within = Window.partitionBy("of", "of_class", "slice").orderBy("mix.size", "mix.hash", "mix.id")
     rank = F.col("start") + F.coalesce("slice_start", F.lit(0)) + F.row_number().over(within)
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     offset = F.pmod(F.xxhash64(F.lit(seed), F.col("of")), F.lit(OFFSET_STEPS)) / OFFSET_STEPS
     crossed = F.floor(F.col("rank") * rate + offset) - F.floor((F.col("rank") - 1) * rate + offset)
     return placed.withColumn("rank", rank).withColumn("mix", F.struct(
-        "mix.size", "source_size", "target", crossed.cast("int").alias("copies"))).select(*docs.columns, "mix")
+        "mix.size", "source_size", "target", crossed.cast("int").alias("copies"))).select(
+            *[F.col("row")[c].alias(c) for c in docs.columns if c != "mix"], "mix")
 
 
-def mix_sources(docs: DataFrame, **options) -> DataFrame:
+def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                source_column: str = "source", **options) -> DataFrame:
     """The mixed corpus: each row of ``docs`` as often as ``plan_copies`` says."""
-    return (plan_copies(docs, **options).withColumn("mix", F.explode(F.array_repeat(F.lit(True), F.col("mix.copies"))))
-            .select(*docs.columns))
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"),
+                       F.col(source_column).alias("source"))
+    copies = F.explode(F.array_repeat(F.lit(True), F.col("mix.copies")))
+    return plan_copies(rows, **options).select("row", copies.alias("copy")).select("row.*")

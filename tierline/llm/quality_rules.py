@@ -2,8 +2,9 @@
 
 The ratio compares two multinomials over hashed one- and two-word n-grams, one fitted
 on trusted documents and one on the whole corpus. A document's score is the mean log
-ratio of its n-grams, so long and short texts compare. The cut-off is the score that a
-fixed share of the trusted documents reach; every document is judged against it.
+ratio of its n-grams, so long and short texts compare. Half of the trusted documents fit
+the target, the other half set the cut-off: the score that a fixed share of them reach.
+Every document is judged against it.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField, St
 from tierline.llm.text import WordHashes
 
 BUCKETS = 1 << 16
+#: N-grams drawn from the corpus that are added to those of the trusted documents.
+SMOOTHING = 1 << 16
 SPACE, SYMBOLS = b"\x20\x09\x0a\x0b\x0c\x0d", b"#*$%&|<>"
 MIN_WORDS, MAX_REPEATED_PERCENT = 50, 50
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -65,44 +68,45 @@ def fit_ngram_ratio(docs: DataFrame, trusted: DataFrame, id_column: str = "doc_i
     """Fit both multinomials and the cut-off.
 
     ``trusted`` names good documents by id. At most ``max_trusted`` of them, chosen by a
-    hash of the id, describe the target; the corpus side counts every document. Only one
-    count per bucket and side reaches the driver. Without trusted documents every ratio
-    is zero and every document passes.
+    hash of the id, are used; the corpus side counts every document. Only one count per
+    bucket and side and the scores of the second half reach the driver. Target counts are
+    smoothed towards the corpus, so n-grams that the trusted documents lack count against a
+    text by the same amount, however rare they are. With fewer than two trusted documents
+    every ratio is zero and every document passes.
     """
     ids = (trusted.select(F.col(id_column).alias("id")).dropna().distinct()
            .orderBy(F.xxhash64("id"), "id").limit(max_trusted).toPandas()["id"].tolist())
-    known = docs.sparkSession.sparkContext.broadcast(frozenset(ids))
+    if len(ids) < 2:
+        return NgramRatio(np.zeros(BUCKETS), 0.0)
+    context = docs.sparkSession.sparkContext
+    target_ids, held_out = context.broadcast(frozenset(ids[::2])), context.broadcast(frozenset(ids[1::2]))
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).filter("text IS NOT NULL")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache, totals = WordHashes(), np.zeros((2, BUCKETS), np.int64)
         for batch in batches:
             for i, text in zip(batch["id"].to_pylist(), batch["text"].to_pylist()):
-                if words := text.encode().split():
-                    found = np.bincount(ngram_buckets(cache.of(words)), minlength=BUCKETS) if len(words) > 5000 else None
-                    for side in (0, 1) if i in known.value else (0,):
-                        if found is None:
-                            np.add.at(totals[side], ngram_buckets(cache.of(words)), 1)
-                        else:
-                            totals[side] += found
+                buckets = ngram_buckets(cache.of(text.encode().split()))
+                for side in (0, 1) if i in target_ids.value else (0,):
+                    np.add.at(totals[side], buckets, 1)
         used = np.flatnonzero(totals[0])
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(totals[0][used]), pa.array(totals[1][used])],
                                          ["bucket", "corpus", "target"])
 
     counted = (texts.mapInArrow(count, "bucket long, corpus long, target long").groupBy("bucket")
                .agg(F.sum("corpus").alias("corpus"), F.sum("target").alias("target")).toPandas())
-    corpus, target = np.ones(BUCKETS), np.ones(BUCKETS)
+    corpus, target = np.ones(BUCKETS), np.zeros(BUCKETS)
     corpus[counted["bucket"]] += counted["corpus"]
+    corpus /= corpus.sum()
     target[counted["bucket"]] += counted["target"]
-    log_ratio = np.log(target / target.sum()) - np.log(corpus / corpus.sum())
-    if not ids:
-        return NgramRatio(np.zeros(BUCKETS), 0.0)
+    target = (target + SMOOTHING * corpus) / (target.sum() + SMOOTHING)
+    log_ratio = np.log(target / corpus)
 
     def of_trusted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache = WordHashes()
         for batch in batches:
             words = [t.encode().split() for i, t in zip(batch["id"].to_pylist(), batch["text"].to_pylist())
-                     if i in known.value]
+                     if i in held_out.value]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([float(log_ratio[ngram_buckets(cache.of(w))].mean()) for w in words if len(w) >= MIN_WORDS],
                           pa.float64())], ["score"])

@@ -12,7 +12,9 @@ from tierline.llm.quality_rules import STATISTICS, fit_ngram_ratio, judge_docume
 from tierline.llm.simhash import near_duplicate_groups, with_fingerprint
 from tierline.llm.text import read_table, stored
 from tierline.llm.url_filter import filter_urls
+from tierline.llm.vector_graph import build_index, search_index
 
+NEIGHBOURS = 20
 URL_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
 
 
@@ -69,3 +71,10 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     return spans.select("doc_id", *map(count, BASE_KINDS), F.sha2(joined(base), 256).alias("base_sha256"),
                         joined("personal").alias("spans"))
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every 20th vector, for checking what the corpus holds around it."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    index = build_index(vectors, copies=NEIGHBOURS + 1)
+    return search_index(index, vectors.filter(F.col("vec_id") % 20 == 0), NEIGHBOURS)

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from tierline.llm.mixing import plan_copies
 from tierline.llm.packing import pack_documents
+from tierline.llm.passage_dedup import remove_repeated_passages
 from tierline.llm.pii import BASE_KINDS, find_personal_data, fit_span_classifier
 from tierline.llm.quality_rules import STATISTICS, fit_ngram_ratio, judge_documents
 from tierline.llm.simhash import near_duplicate_groups, with_fingerprint
+from tierline.llm.suffix_dedup import remove_repeated_strings
 from tierline.llm.text import read_table, stored
 from tierline.llm.url_filter import filter_urls
 from tierline.llm.vector_graph import build_index, search_index
@@ -78,3 +80,16 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     vectors = read_table(spark, sf_dir, "embeddings")
     index = build_index(vectors, copies=NEIGHBOURS + 1)
     return search_index(index, vectors.filter(F.col("vec_id") % 20 == 0), NEIGHBOURS)
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of each document repeat passages of earlier ones, and a digest of the rest."""
+    return remove_repeated_passages(read_table(spark, sf_dir, "documents")).select(
+        "doc_id", F.col("units").alias("n_words"), F.col("removed").alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many bytes of each document repeat earlier strings, and a digest of the rest."""
+    return remove_repeated_strings(read_table(spark, sf_dir, "documents")).select(
+        "doc_id", F.col("units").alias("n_bytes"), F.col("removed").alias("n_removed"), F.col("spans").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"))

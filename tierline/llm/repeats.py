@@ -151,8 +151,9 @@ def _own_cells(texts: DataFrame, kind: Windows) -> DataFrame:
 
 
 def _open_cells(texts: DataFrame, own: DataFrame, kind: Windows) -> DataFrame:
-    """Rows of three kinds: cells that certainly repeat an earlier one (UNIQUE), cells to
-    compare with few others, with their text (FEW), and single windows of the others (MANY)."""
+    """Rows of three kinds: runs of windows that repeat earlier ones (UNIQUE), cells to compare
+    with few others, with their text (FEW), and single windows of the others (MANY). The
+    latter's cells count as repeated too, but for windows that turn out to be the first."""
     def sort_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = kind.hashes()
         for batch in batches:
@@ -173,7 +174,7 @@ def _open_cells(texts: DataFrame, own: DataFrame, kind: Windows) -> DataFrame:
                         near = np.minimum(np.searchsorted(values, cells.content), len(values) - 1)
                         state = np.where(values[near] == cells.content, state[at][first][near], state)
                 ends = cells.start + cells.windows
-                sure = state < 0
+                sure = (state < 0) | (state == MANY)
                 edge = np.flatnonzero(np.diff(np.concatenate([[False], sure, [False]]).astype(np.int8)))
                 rows += [(UNIQUE, 0, doc, cells.start[a], ends[b - 1] - cells.start[a], None)
                          for a, b in zip(edge[::2], edge[1::2])]
@@ -200,6 +201,12 @@ def window_prints(units: np.ndarray, length: int) -> np.ndarray:
     return scramble((sums[length:] - sums[:-length]) * _powers(INVERSE, bits)[:len(units) - length + 1]).view(np.int64)
 
 
+def _covered(count: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Which of ``count`` places lie in one of the ranges."""
+    change = np.bincount(starts, minlength=count + 1) - np.bincount(ends, minlength=count + 1)
+    return np.cumsum(change[:count]) > 0
+
+
 def compressed_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """(doc, data): ids and compressed UTF-8 texts, null as empty; half the size to shuffle."""
     @F.arrow_udf("binary")
@@ -222,15 +229,14 @@ def remove_repeats(docs: DataFrame, kind: Windows, compare: Callable[[DataFrame]
     texts = compressed_texts(docs, id_column, text_column)
     known = texts.filter("doc IS NOT NULL")
     cells = stored(_open_cells(known, _own_cells(known, kind), kind), "cells")
-    single = cells.filter(F.col("state") == MANY).select("key", "doc", "start")
-    first = single.groupBy("key").agg(F.min(F.struct("doc", "start")).alias("first"))
-    later = F.struct("doc", "start") > F.col("first") if kind.within_document else F.col("doc") > F.col("first.doc")
-    repeated = (cells.filter(F.col("state") == UNIQUE).select("doc", "start", "windows")
-                .unionByName(compare(cells.filter(F.col("state") == FEW).drop("state")))
-                .unionByName(single.join(first, "key").filter(later).select("doc", "start", F.lit(1).cast("long").alias("windows"))))
+    first = (cells.filter(F.col("state") == MANY).groupBy("key").agg(F.min(F.struct("doc", "start")).alias("at"))
+             .select("at.doc", "at.start", F.lit(0).cast("long").alias("windows")))
+    repeated = (cells.filter(F.col("state") == UNIQUE).select("doc", "start", "windows").unionByName(first)
+                .unionByName(compare(cells.filter(F.col("state") == FEW).drop("state"))))
     spans = repeated.groupBy("doc").agg(F.collect_list("start").alias("starts"), F.collect_list("windows").alias("windows"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = kind.hashes()
         for batch in batches:
             rows = []
             for doc, data, starts, windows in zip(batch["doc"].to_pylist(), batch["data"].to_pylist(),
@@ -239,11 +245,16 @@ def remove_repeats(docs: DataFrame, kind: Windows, compare: Callable[[DataFrame]
                 if not starts.is_valid:
                     rows.append((doc, len(parts), 0, 0, kind.join(parts)))
                     continue
-                change = np.zeros(len(parts) + 1, np.int64)
-                begin = starts.values.to_numpy()
-                np.add.at(change, begin, 1)
-                np.add.at(change, begin + windows.values.to_numpy() + kind.length - 1, -1)
-                gone = np.cumsum(change[:-1]) > 0
+                start, size = starts.values.to_numpy(), windows.values.to_numpy()
+                again = _covered(len(parts) - kind.length + 1, start, start + size)
+                own = start[size == 0]
+                if len(own) and kind.within_document:
+                    again[own] = False
+                elif len(own):
+                    prints = window_prints(hashes(parts), kind.length)
+                    again &= ~np.isin(prints, prints[own])
+                at = np.flatnonzero(again)
+                gone = _covered(len(parts), at, at + kind.length)
                 edge = np.flatnonzero(np.diff(np.concatenate([[True], gone, [True]]).astype(np.int8)))
                 kept = [part for a, b in zip(edge[::2], edge[1::2]) for part in [parts[a:b]]]
                 runs = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())

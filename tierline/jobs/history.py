@@ -66,7 +66,9 @@ def record_trip_versions(spark: SparkSession, folder: str, ctx: RunContext | Non
     inp = Inputs(spark, folder, ctx)
     raw = inp.raw("trips")
     last = th.versions(raw).agg(F.max("_version")).first()[0] or 0
-    return th.record_versions(raw, min(version, last))
+    if not 0 <= version <= last:
+        raise ValueError(f"there is no version {version}; the last one is {last}")
+    return th.record_versions(raw, version)
 
 
 def trip_table_history(spark: SparkSession, folder: str, ctx: RunContext | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from tierline.jobs.ingest import ingest_incremental_sources
 from tierline.jobs.quality import write_quarantine
 from tierline.operators import quality as dq
 from tierline.plans import audit, marts, trip_quality
-from tierline.plans.audit import audit_path, write_audit
+from tierline.plans.audit import audit_path, write_audit, write_run
 
 STEP_COLUMNS = "step string, target string, status string, rows bigint"
 
@@ -45,7 +45,7 @@ def daily_medallion_run(spark: SparkSession, folder: str, ctx: RunContext | None
 
     rules = trip_quality.trip_rules(stored["drivers"], stored["customers"], c)
     flagged = dq.flag_rules(stored["trips"], rules).checkpoint(eager=True)
-    write_audit(dq.evaluate(flagged, rules, "trips", c), audit_path(spark, "dq_audit"), ["RunID"])
+    write_run(dq.evaluate(flagged, rules, "trips", c), audit_path(spark, "dq_audit"), "RunID", c.run_id)
     write_quarantine(spark, dq.quarantine(flagged, c))
     score = dq.table_score(flagged, len(rules), "trips", threshold, mode).first()
     steps.append(("quality", "trips", "Passed" if score["passed"] else "Failed", score["failures"]))

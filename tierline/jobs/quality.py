@@ -11,7 +11,7 @@ from tierline.jobs.common import Inputs
 from tierline.operators import quality as dq
 from tierline.operators.history import merge_upsert
 from tierline.plans import trip_quality
-from tierline.plans.audit import audit_path, write_audit
+from tierline.plans.audit import audit_path, write_run
 from tierline.session import new_work_dir, work_root
 from tierline.sources.tables import write_table
 
@@ -25,9 +25,10 @@ def quarantine_path(spark: SparkSession) -> str:
     return f"{work_root(spark)}/quarantine/trips_rejected"
 
 
-def write_quarantine(spark: SparkSession, rows: DataFrame) -> None:
-    """Quarantine rows by run id; a rerun replaces its own run's partition."""
-    write_audit(rows, quarantine_path(spark), ["_dq_run_id"])
+def write_quarantine(spark: SparkSession, rows: DataFrame, ctx: RunContext) -> DataFrame:
+    """Store a run's quarantine rows, replacing those of an earlier attempt, and return them."""
+    stored = write_run(rows, quarantine_path(spark), "_dq_run_id", ctx.run_id)
+    return stored.filter(F.col("_dq_run_id") == ctx.run_id)
 
 
 def trips_quality_audit(spark: SparkSession, folder: str, ctx: RunContext | None = None) -> DataFrame:
@@ -37,17 +38,15 @@ def trips_quality_audit(spark: SparkSession, folder: str, ctx: RunContext | None
     flagged, rules = flagged_trips(inp)
     flagged = flagged.checkpoint(eager=True)
     audit = dq.evaluate(flagged, rules, "trips", inp.ctx)
-    write_audit(audit, audit_path(spark, "dq_audit"), ["RunID"])
-    write_quarantine(spark, dq.quarantine(flagged, inp.ctx))
-    return spark.read.parquet(audit_path(spark, "dq_audit")).filter(F.col("RunID") == inp.ctx.run_id) \
-        .select(*dq.AUDIT_COLUMNS)
+    stored = write_run(audit, audit_path(spark, "dq_audit"), "RunID", inp.ctx.run_id)
+    write_quarantine(spark, dq.quarantine(flagged, inp.ctx), inp.ctx)
+    return stored.filter(F.col("RunID") == inp.ctx.run_id).select(*dq.AUDIT_COLUMNS)
 
 
 def trips_quality_quarantine(spark: SparkSession, folder: str, ctx: RunContext | None = None) -> DataFrame:
     inp = Inputs(spark, folder, ctx)
     flagged, _ = flagged_trips(inp)
-    write_quarantine(spark, dq.quarantine(flagged, inp.ctx))
-    stored = spark.read.parquet(quarantine_path(spark)).filter(F.col("_dq_run_id") == inp.ctx.run_id)
+    stored = write_quarantine(spark, dq.quarantine(flagged, inp.ctx), inp.ctx)
     return stored.select(*trip_quality.QUARANTINE_COLUMNS, "_dq_rule_name", "_dq_run_id", "_dq_flagged_ts")
 
 
@@ -75,7 +74,7 @@ def daily_volume_anomalies(spark: SparkSession, folder: str, ctx: RunContext | N
 def quarantine_replay(spark: SparkSession, folder: str, ctx: RunContext | None = None) -> DataFrame:
     """Apply corrections to this run's quarantined trips and re-check them; upsert the
     replayable rows into Silver trips, rewriting only the trip-date partitions they
-    touch, and return the per-trip result."""
+    touch, keep the others in quarantine, and return the per-trip result."""
     inp = Inputs(spark, folder, ctx)
     flagged, _ = flagged_trips(inp)
     quarantined = dq.quarantine(flagged, inp.ctx)
@@ -90,4 +89,5 @@ def quarantine_replay(spark: SparkSession, folder: str, ctx: RunContext | None =
     affected = silver.join(F.broadcast(touched), "trip_date", "left_semi")
     merged = merge_upsert(affected, passing, ["TripCode"], order_by=None).checkpoint(eager=True)
     write_table(merged, silver_path, mode="overwrite", partition_by=["trip_date"])
+    write_quarantine(spark, quarantined.join(result.filter("replayable"), "TripID", "left_anti"), inp.ctx)
     return result

@@ -36,10 +36,9 @@ def merge_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], orde
 
 
 def latest_change(feed: DataFrame, key: str, seq: str) -> DataFrame:
-    """The greatest-sequence change per key, from a feed whose exact repeats are
-    dropped first. ``_first_seq`` is the key's smallest sequence number."""
+    """The greatest-sequence change per key; exact repeats make no difference. ``_first_seq`` is the key's smallest sequence number."""
     cols = [c for c in feed.columns if c not in (key,)]
-    agg = feed.distinct().groupBy(key).agg(
+    agg = feed.groupBy(key).agg(
         F.max_by(F.struct(*cols), F.col(seq)).alias("_last"),
         F.min(seq).alias("_first_seq"))
     return agg.select(key, "_last.*", "_first_seq")

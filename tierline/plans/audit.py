@@ -7,6 +7,7 @@ partition overwrite, so a rerun replaces its own rows instead of appending again
 from __future__ import annotations
 
 import datetime as dt
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,6 +36,14 @@ def write_audit(df: DataFrame, path: str, partition_by: list[str]) -> None:
      .partitionBy(*partition_by).parquet(path))
 
 
+def write_run(df: DataFrame, path: str, run_column: str, run_id: str) -> DataFrame:
+    """Make ``df`` the rows of one run in a table stored by run, and return the whole table.
+
+    The run's folder is replaced even if ``df`` is empty, and run ids stay text."""
+    df.drop(run_column).write.mode("overwrite").parquet(f"{path}/{run_column}={quote(run_id, safe='')}")
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def job_audit_rows(spark: SparkSession, ctx: RunContext, rows: list[dict]) -> DataFrame:
     data = [(r.get("JobName", "bronze_to_silver"), r["TargetTable"], r.get("LayerFrom", "bronze"),
              r.get("LayerTo", "silver"), r.get("Status", "Succeeded"), r["RecordsProcessed"],

@@ -2,13 +2,15 @@
 
 Jobs that must persist intermediate state (Silver tables, history, quarantine,
 stream checkpoints) write below the folder that the cluster names in
-``spark.checkpoint.dir``; only when the session has none (a local run) is a fresh
-folder created and registered as the checkpoint directory.
+``spark.checkpoint.dir``. Only a session that runs in one process may have none: it
+gets a fresh folder. On a cluster each machine would write to a disk of its own, so a
+session without a shared folder is refused.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -45,9 +47,6 @@ def apply_job_conf(spark: SparkSession) -> None:
     """Session-level settings the jobs depend on for correct results."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    if spark.sparkContext.master.startswith("local"):
-        # In one JVM a distributed listing of partition folders only adds tasks.
-        spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", "100000")
 
 
 def work_root(spark: SparkSession) -> str:
@@ -57,6 +56,8 @@ def work_root(spark: SparkSession) -> str:
         sc_dir = spark.sparkContext.getCheckpointDir()
         root = sc_dir
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tierline-")
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)

@@ -32,30 +32,16 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-# Above this estimated size a partitioned write is rebalanced adaptively.
-REBALANCE_ABOVE_BYTES = 8 * 1024 ** 3
-
-
 def cluster_for_write(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """One shuffle by the partition columns before a partitioned write, so each
-    partition value is written by one task (one file) instead of by every task.
+    """Deal rows out by the partition columns before a partitioned write, so that few
+    tasks write to each folder.
 
-    Large inputs use the rebalance hint: adaptive execution then splits a hot value
-    over several tasks and merges small ones. Small inputs are hash-partitioned to
-    the session's shuffle parallelism, so many small partition values are still
-    written in parallel.
+    The rebalance hint leaves the number of tasks to adaptive execution: it splits a
+    value that holds many rows (or all of them) and merges small ones.
     """
-    from tierline.operators.joins import estimated_size_bytes
-
-    size = estimated_size_bytes(df)
-    if size is None or size > REBALANCE_ABOVE_BYTES:
-        clustered = df.hint("rebalance", *partition_by)
-    else:
-        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        clustered = df.repartition(n, *partition_by)
     # The writer needs rows grouped by partition value within each task; sorting
     # here, right after the shuffle, keeps that sort out of the upstream stages.
-    return clustered.sortWithinPartitions(*partition_by)
+    return df.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by)
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite",

@@ -1,6 +1,6 @@
 """Count the tokens of each document in flat token files that have no index.
 
-A token file is a run of unsigned 32-bit ids in which one id ends each document. Files are
+A token file is a run of unsigned 16-bit or 32-bit ids in which one id ends each document. Files are
 read in blocks of fixed size, in parallel. Each block reports where its separators lie;
 a running sum and maximum over the blocks' totals then tell where the document that a block
 opens with began, and how many documents came before it.
@@ -26,17 +26,18 @@ def _open(path: str):
     return system.open_input_file(inside)
 
 
-def count_document_tokens(spark: SparkSession, folder: str, separator: int, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
+def count_document_tokens(spark: SparkSession, folder: str, separator: int, block_tokens: int = BLOCK_TOKENS,
+                          token_bytes: int = 4) -> DataFrame:
     """``(file, document, start, n_tokens)`` for every document of the ``*.bin`` files in ``folder``.
 
     ``document`` counts from 0 in each file, ``start`` is the document's first token and
     ``n_tokens`` leaves the separator out, so an empty document has 0. Tokens after a file's
     last separator form one more document. Empty files and folders have none. A file whose
-    size is no multiple of four bytes is refused.
+    size is no multiple of ``token_bytes`` (2 or 4) is refused.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.bin").load(folder).select(
-        F.col("path").alias("file"), F.when(F.col("length") % 4 != 0, F.raise_error(F.concat(
-            F.lit("not a file of 32-bit tokens: "), "path"))).otherwise((F.col("length") / 4).cast("long")).alias("tokens"))
+        F.col("path").alias("file"), F.when(F.col("length") % token_bytes != 0, F.raise_error(F.concat(
+            F.lit(f"not a file of {8 * token_bytes}-bit tokens: "), "path"))).otherwise((F.col("length") / token_bytes).cast("long")).alias("tokens"))
     blocks = files.filter("tokens > 0").select("file", "tokens", F.explode(
         F.sequence(F.lit(0).cast("long"), F.col("tokens") - 1, F.lit(block_tokens).cast("long"))).alias("first"))
 
@@ -44,9 +45,9 @@ def count_document_tokens(spark: SparkSession, folder: str, separator: int, bloc
         for batch in batches:
             for file, tokens, first in zip(*(batch[c].to_pylist() for c in ("file", "tokens", "first"))):
                 with _open(file) as source:
-                    data = source.read_at(4 * min(block_tokens, tokens - first), 4 * first)
-                ends = first + np.flatnonzero(np.frombuffer(data, "<u4") == separator)
-                if first + len(data) // 4 == tokens and (not len(ends) or ends[-1] != tokens - 1):
+                    data = source.read_at(token_bytes * min(block_tokens, tokens - first), token_bytes * first)
+                ends = first + np.flatnonzero(np.frombuffer(data, f"<u{token_bytes}") == separator)
+                if first + len(data) // token_bytes == tokens and (not len(ends) or ends[-1] != tokens - 1):
                     ends = np.append(ends, tokens)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([file]), pa.array([first], pa.int64()), pa.array([len(ends)], pa.int64()),

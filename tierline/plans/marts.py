@@ -8,7 +8,7 @@ aggregated rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierline.context import RunContext
@@ -19,6 +19,7 @@ from tierline.operators.ranking import global_rank
 
 COMPLETED = "COMPLETED"
 SURGE_HOURS = (7, 8, 17, 18)
+HIGH_VALUE = "High Value"
 
 
 def completed(trips: DataFrame) -> DataFrame:
@@ -92,17 +93,19 @@ def customer_totals(trips: DataFrame) -> DataFrame:
     return agg.withColumn("ride_frequency_per_month", round_half_up(freq, 2).cast("double"))
 
 
+def clv_segment(value: str = "lifetime_value") -> Column:
+    return F.when(F.col(value) >= 1000, HIGH_VALUE).when(F.col(value) >= 300, "Mid Value").otherwise("Low Value")
+
+
 def customer_behavior(trips: DataFrame, customers: DataFrame, payments: DataFrame, ctx: RunContext) -> DataFrame:
     dims = customers.select("CustomerID", "CustomerCode", "FirstName", "LastName", "LoyaltyTier")
     pref = (preferred_payment(payment_usage(trips, payments)).filter("is_preferred")
             .select("CustomerID", F.col("PaymentMethod").alias("actual_preferred_payment_method")))
     out = customer_totals(trips).join(dims, "CustomerID", "inner").join(pref, "CustomerID", "left")
-    segment = (F.when(F.col("lifetime_value") >= 1000, "High Value")
-               .when(F.col("lifetime_value") >= 300, "Mid Value").otherwise("Low Value"))
     out = out.select(
         "CustomerID", "CustomerCode", "FirstName", "LastName", "LoyaltyTier", "total_rides", "lifetime_value",
         "avg_trip_distance", "first_ride_date", "last_ride_date", "active_days", "ride_frequency_per_month",
-        "actual_preferred_payment_method", segment.alias("clv_segment"))
+        "actual_preferred_payment_method", clv_segment().alias("clv_segment"))
     return stamp_gold(out, ctx)
 
 

@@ -9,7 +9,7 @@ an invalid update remove a key instead of resurrecting an older valid version.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierline.context import RunContext
@@ -65,11 +65,27 @@ def driver_conditions():
     return {"INVALID_LICENSE": F.col("LicenseNumber").rlike(LICENSE_PATTERN)}
 
 
+def standardize_drivers(drivers: DataFrame) -> DataFrame:
+    out = standardize_text(drivers, {"FirstName": "title", "LastName": "title", "Email": "lower", "Status": "upper"})
+    return fill_defaults(out, {"VehicleMake": "UNKNOWN", "VehicleModel": "UNKNOWN"})
+
+
 def finish_drivers(latest: DataFrame, ctx: RunContext) -> DataFrame:
     kept, _ = split_valid(latest, driver_conditions())
-    out = standardize_text(kept, {"FirstName": "title", "LastName": "title", "Email": "lower", "Status": "upper"})
-    out = fill_defaults(out, {"VehicleMake": "UNKNOWN", "VehicleModel": "UNKNOWN"})
-    return stamp_lineage(_drop_load_date(out), ctx, "Drivers")
+    return stamp_lineage(_drop_load_date(standardize_drivers(kept)), ctx, "Drivers")
+
+
+def driver_periods(raw: DataFrame) -> DataFrame:
+    """One row per period in which a driver's id, status, vehicle and home location stayed
+    the same. Repeated, late and reordered deliveries of a version make no difference."""
+    versions = standardize_drivers(latest_per_key(raw, ["DriverCode", "ModifiedDate"]))
+    in_time = Window.partitionBy("DriverCode").orderBy("ModifiedDate")
+    state = F.struct("DriverID", "Status", "VehicleMake", "VehicleModel", "VehicleYear", "HomeLocationID")
+    starts = versions.withColumn("_same", state.eqNullSafe(F.lag(state).over(in_time))).filter("NOT _same")
+    return starts.select(
+        F.col("DriverID").alias("DriverKey"), "DriverCode", "Status", "VehicleMake", "VehicleModel", "VehicleYear",
+        "HomeLocationID", F.col("ModifiedDate").alias("valid_from"),
+        F.lead("ModifiedDate").over(in_time).alias("valid_to")).withColumn("is_current", F.col("valid_to").isNull())
 
 
 def cleanse_drivers(raw: DataFrame, ctx: RunContext) -> DataFrame:

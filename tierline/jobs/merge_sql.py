@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tierline.jobs.silver_sql import silver_trips_sql
+from tierline.jobs.silver_sql import silver_cte, silver_trips_sql
 
 SILVER_TRIPS_MERGE_SQL = f"""
 SELECT TripID, TripCode, DriverID, CustomerID, PickupDateTime, DropoffDateTime, TripDistanceMiles, FareAmount,
@@ -44,3 +44,22 @@ UNION ALL
 SELECT TripCode, trip_date, ModifiedDate, TotalAmount, TripStatus
 FROM ({silver_trips_sql()}) WHERE trip_date BETWEEN DATE '2025-06-01' AND DATE '2025-06-30'
 """
+
+TRIP_CHANGE_FEED_BY_TIME_SQL = """
+WITH c AS (SELECT *, row_number() OVER (PARTITION BY TripID ORDER BY ChangeSeq DESC) AS rn,
+                  min(ChangeTime) OVER (PARTITION BY TripID) AS lo, max(ChangeTime) OVER (PARTITION BY TripID) AS hi
+           FROM trip_changes)
+SELECT TripID, CASE WHEN ChangeOp = 'D' THEN 'D' WHEN lo > TIMESTAMP '2025-01-01' THEN 'I' ELSE 'U' END AS op,
+       ChangeSeq, ChangeTime, TripStatus, DropoffDateTime, FareAmount, TipAmount, TotalAmount, DriverRating
+FROM c WHERE rn = 1 AND hi > TIMESTAMP '2025-01-01'
+"""
+
+SOURCE_DELETES_SYNC_SQL = f"""{silver_cte()},
+gone AS (SELECT TripID, arg_max(ChangeOp, ChangeSeq) AS op, arg_max(ChangeTime, ChangeSeq) AS deleted_at
+         FROM trip_changes GROUP BY TripID)
+SELECT t.TripCode, t.TripID, t.TripStatus, t.TotalAmount, g.deleted_at,
+       (SELECT count(*) FROM silver_payments p WHERE p.TripID = t.TripID) AS payment_count,
+       CAST(coalesce((SELECT sum(Amount) FROM silver_payments p WHERE p.TripID = t.TripID AND p.PaymentStatus = 'SUCCESS'), 0)
+            AS DECIMAL(20,2)) AS paid
+FROM silver_trips t JOIN gone g ON g.TripID = t.TripID AND g.op = 'D'
+"""

@@ -11,8 +11,10 @@ from tierline.jobs.common import Inputs
 from tierline.operators import quality as dq
 from tierline.operators.history import merge_upsert
 from tierline.plans import trip_quality
+from tierline.plans.constraints import declared_constraints
 from tierline.plans.audit import audit_path, write_run
 from tierline.session import new_work_dir, work_root
+from tierline.sources.schemas import VERSIONED_TABLES
 from tierline.sources.tables import write_table
 
 
@@ -91,3 +93,9 @@ def quarantine_replay(spark: SparkSession, folder: str, ctx: RunContext | None =
     write_table(merged, silver_path, mode="overwrite", partition_by=["trip_date"])
     write_quarantine(spark, quarantined.join(result.filter("replayable"), "TripID", "left_anti"), inp.ctx)
     return result
+
+
+def source_declared_constraints(spark: SparkSession, folder: str, ctx: RunContext | None = None) -> DataFrame:
+    """Violations of the source's NOT NULL, length and UNIQUE constraints per column."""
+    inp = Inputs(spark, folder, ctx)
+    return declared_constraints({table: inp.raw(table) for table in VERSIONED_TABLES})

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 from tierline.context import DEFAULT_NOW, DEFAULT_RUN_ID
 from tierline.jobs.gold_sql import round_div_sql
-from tierline.jobs.silver_sql import silver_cte
+from tierline.jobs.silver_sql import latest_sql, silver_cte
+from tierline.plans.constraints import LENGTHS, NULLABLE, OTHER_LENGTH, UNIQUE
+from tierline.sources.schemas import SOURCE_DDL
 
 NOW = f"TIMESTAMP '{DEFAULT_NOW:%Y-%m-%d %H:%M:%S}'"
 
@@ -103,3 +107,24 @@ SELECT loaddate, row_count, trailing_avg,
        coalesce(trailing_avg IS NOT NULL AND abs(row_count - trailing_avg) > 0.5 * trailing_avg, false) AS is_anomaly
 FROM w
 """
+
+
+def declared_constraints_sql() -> str:
+    """One SELECT per table, column and rule."""
+    parts = []
+    for table, ddl in ((t, SOURCE_DDL[t]) for t in UNIQUE):
+        columns = re.findall(r"(\w+) ([a-z_]+)(?:\([0-9,]+\))?(?:, |$)", ddl)
+        row = f"SELECT '{table}' AS table_name, '{{c}}' AS column_name, '{{rule}}' AS rule_name, count(*) AS checked, "
+        for c, kind in columns:
+            if c not in NULLABLE:
+                parts.append(row.format(c=c, rule="not_null") + f"count(*) - count({c}) AS failed FROM {table}")
+            if kind == "string":
+                parts.append(row.format(c=c, rule="max_length")
+                             + f"count(*) FILTER (WHERE length({c}) > {LENGTHS.get(c, OTHER_LENGTH)}) FROM {table}")
+        for c in UNIQUE[table]:
+            parts.append(row.format(c=c, rule="unique") + f"count(*) FILTER (WHERE {c} IS NOT NULL AND n > 1) FROM "
+                         f"(SELECT {c}, count(*) OVER (PARTITION BY {c}) AS n FROM ({latest_sql(table, columns[0][0])}))")
+    return " UNION ALL ".join(parts)
+
+
+SOURCE_DECLARED_CONSTRAINTS_SQL = declared_constraints_sql()

@@ -52,6 +52,21 @@ def change_feed(feed: DataFrame, key: str, seq: str, op: str, since: int = 0) ->
     return last.withColumn("op", kind).drop("_first_seq")
 
 
+def change_feed_between(feed: DataFrame, key: str, seq: str, op: str, time: str, after: dt.datetime,
+                        upto: dt.datetime | None = None) -> DataFrame:
+    """Per key changed in ``(after, upto]``: its state at the end and whether it was
+    inserted, updated or deleted since ``after``. Adjoining windows applied one after the
+    other give the same table as the whole feed."""
+    if upto is not None:
+        feed = feed.filter(F.col(time) <= F.lit(upto).cast("timestamp_ntz"))
+    start = F.lit(after).cast("timestamp_ntz")
+    per = feed.groupBy(key).agg(
+        F.max_by(F.struct(*[c for c in feed.columns if c != key]), F.col(seq)).alias("_last"),
+        F.min(time).alias("_first_time"), F.max(time).alias("_last_time")).filter(F.col("_last_time") > start)
+    kind = F.when(F.col(f"_last.{op}") == "D", "D").when(F.col("_first_time") > start, "I").otherwise("U")
+    return per.select(key, kind.alias("op"), "_last.*")
+
+
 def apply_changes(feed: DataFrame, key: str, seq: str, op: str, target: DataFrame | None = None) -> DataFrame:
     """The table after applying the feed in sequence order per key: the last change
     of each key, unless that change is a delete. Order of arrival does not matter,

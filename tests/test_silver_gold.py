@@ -1,9 +1,12 @@
 """Silver cleansing and Gold marts against their reference SQL."""
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from oracle import assert_matches
 from tierline.jobs import gold, gold_sql, silver, silver_sql
+from tierline.operators.ranking import exact_quantile, with_ranks
 
 CASES = [
     (silver.silver_locations, silver_sql.SILVER_LOCATIONS_SQL),
@@ -32,29 +35,27 @@ def test_odd_rows(spark, odd, job, sql):
     assert_matches(job(spark, odd), odd, sql)
 
 
-def test_range_rank_equals_window_rank(spark):
-    from tierline.operators.ranking import range_rank, window_rank
-
-    # Made-up values with ties, NULLs and a long run of one value.
-    rows = [(i, float(v) if v is not None else None) for i, v in
-            enumerate([5, 3, 3, None, 9, 9, 9, 1, 0, -2, None, 7] + [4] * 40 + list(range(100)))]
-    df = spark.createDataFrame(rows, "id int, v double")
-    want = sorted(window_rank(df, "v", "r").select("id", "r").collect())
-    got = sorted(range_rank(df, "v", "r", partitions=7).select("id", "r").collect())
-    assert got == want
-
-
-def test_driver_mart_ranks_the_same_at_any_size(spark, sf001):
-    from tierline.operators import ranking
-
-    small = sorted(gold.gold_driver_performance(spark, sf001).select("DriverID", "revenue_rank_overall").collect())
-    limit = ranking.SINGLE_TASK_LIMIT_BYTES
-    ranking.SINGLE_TASK_LIMIT_BYTES = 0
-    try:
-        from tierline.jobs.common import Inputs
-        from tierline.plans import marts
-        inp = Inputs(spark, sf001)
-        big = marts.driver_performance(inp.silver_trips, inp.silver_drivers, inp.ctx)
-        assert sorted(big.select("DriverID", "revenue_rank_overall").collect()) == small
-    finally:
-        ranking.SINGLE_TASK_LIMIT_BYTES = limit
+# Made-up values with ties, NULLs and a long run of one value.
+VALUES = [5, 3, 3, None, 9, 9, 9, 1, 0, -2, None, 7] + [4] * 40 + list(range(100))
+
+
+def test_ranks_equal_window_ranks(spark):
+    rows = [(i, None if v is None else float(v), (None, "a", "b", "b", "b")[i % 5]) for i, v in enumerate(VALUES)]
+    df = spark.createDataFrame(rows, "id int, v double, kind string")
+    order = F.col("v").desc_nulls_last()
+    want = df.withColumns({"overall": F.rank().over(Window.orderBy(order)),
+                           "in_kind": F.rank().over(Window.partitionBy("kind").orderBy(order))})
+    got = with_ranks(df, "v", {"overall": [], "in_kind": ["kind"]})
+    assert sorted(got.select("id", "overall", "in_kind").collect()) == sorted(
+        want.select("id", "overall", "in_kind").collect())
+    assert with_ranks(df.limit(0), "v", {"overall": []}).count() == 0
+
+
+@pytest.mark.parametrize("share", [0.0, 0.25, 0.6, 0.75, 1.0])
+def test_quantile_equals_percentile(spark, share):
+    df = spark.createDataFrame([(v,) for v in VALUES], "v int")
+    assert exact_quantile(df, "v", share, "q").first()["q"] == df.agg(F.percentile("v", share)).first()[0]
+
+
+def test_quantile_of_nothing_is_null(spark):
+    assert exact_quantile(spark.createDataFrame([(None,)], "v int"), "v", 0.5, "q").collect() == [(None,)]

@@ -19,8 +19,8 @@ def zone_revenue_map(spark: SparkSession, folder: str, ctx: RunContext | None =
     return reports.zone_revenue_map(inp.fact_trips, inp.dim_location)
 
 
-def _driver_mart(inp: Inputs) -> DataFrame:
-    return marts.driver_performance(inp.silver_trips, inp.silver_drivers, inp.ctx)
+def _driver_summary(inp: Inputs) -> DataFrame:
+    return marts.driver_summary(inp.silver_trips, inp.silver_drivers)
 
 
 def _customer_mart(inp: Inputs) -> DataFrame:
@@ -28,11 +28,11 @@ def _customer_mart(inp: Inputs) -> DataFrame:
 
 
 def top_drivers(spark: SparkSession, folder: str, ctx: RunContext | None = None) -> DataFrame:
-    return reports.top_drivers(_driver_mart(Inputs(spark, folder, ctx)))
+    return reports.top_drivers(_driver_summary(Inputs(spark, folder, ctx)))
 
 
 def rating_outliers(spark: SparkSession, folder: str, ctx: RunContext | None = None) -> DataFrame:
-    return reports.rating_outliers(_driver_mart(Inputs(spark, folder, ctx)))
+    return reports.rating_outliers(_driver_summary(Inputs(spark, folder, ctx)))
 
 
 def clv_distribution(spark: SparkSession, folder: str, ctx: RunContext | None = None) -> DataFrame:

@@ -1,70 +1,72 @@
-"""Exact global rank without gathering every row into one task.
-
-``rank() OVER (ORDER BY v DESC)`` with no partition runs in a single task. For
-large inputs ``global_rank`` instead counts rows per distinct value (map-side
-combined), range-partitions those counts by value, takes one total per range
-(one row per partition, read to the driver), and ranks each value as 1 + the rows
-with a greater value: the totals of all earlier ranges plus a running count within
-its own range. Equal values land in the same range, so ties share a rank and the
-next rank skips, as with ``rank()``.
+"""Exact ranks and quantiles without gathering a group into one task.
+
+Rows are counted per distinct value (combined before the shuffle), and the counts are
+range-partitioned by value. The rows before a value are then those of all earlier ranges
+plus those before it in its own range. Equal values share one count, so a value that many
+rows hold weighs no more than any other.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from collections.abc import Mapping, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierline.operators.joins import broadcast_if_small, estimated_size_bytes
-
-# Inputs estimated below this size are ranked with a plain window.
-SINGLE_TASK_LIMIT_BYTES = 256 * 1024 * 1024
-
-
-def window_rank(df: DataFrame, value: str, out: str) -> DataFrame:
-    return df.withColumn(out, F.rank().over(Window.orderBy(F.col(value).desc_nulls_last())))
-
-
-def range_rank(df: DataFrame, value: str, out: str, partitions: int | None = None) -> DataFrame:
-    """Rank by ``value`` descending (NULLs last) through range partitioning."""
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = F.col(value).desc_nulls_last()
-    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
-    ranged = (counts.repartitionByRange(n, order).sortWithinPartitions(order)
-              .withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True))
-    totals = {r["_pid"]: r["_t"] for r in ranged.groupBy("_pid").agg(F.sum("_n").alias("_t")).collect()}
-    offsets, running = {}, 0
-    for pid in sorted(totals):
-        offsets[pid] = running
-        running += totals[pid]
-    value_type = dict(ranged.dtypes)[value]
-
-    def rank_ranges(batches):
-        seen = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            pid = int(pdf["_pid"].iloc[0])
-            if seen is None:
-                seen = offsets.get(pid, 0)
-            before = pdf["_n"].cumsum() - pdf["_n"] + seen
-            seen += int(pdf["_n"].sum())
-            yield pd.DataFrame({value: pdf[value], "_rank": (before + 1).astype("int32")})
-
-    ranks = ranged.mapInPandas(rank_ranges, f"{value} {value_type}, _rank int")
-    ranks = ranks.withColumnRenamed(value, "_v")
-    joined = df.join(broadcast_if_small(ranks), df[value].eqNullSafe(F.col("_v")), "left")
-    return joined.drop("_v").withColumnRenamed("_rank", out)
-
-
-def global_rank(df: DataFrame, value: str, out: str, limit_bytes: int | None = None) -> DataFrame:
-    """``rank()`` by ``value`` descending over all rows, choosing the single-task
-    window for small inputs and :func:`range_rank` beyond ``limit_bytes``
-    (default :data:`SINGLE_TASK_LIMIT_BYTES`)."""
-    limit_bytes = SINGLE_TASK_LIMIT_BYTES if limit_bytes is None else limit_bytes
-    size = estimated_size_bytes(df)
-    if size is not None and size <= limit_bytes:
-        return window_rank(df, value, out)
-    return range_rank(df, value, out)
+from tierline.session import stored
+
+
+def _match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left join on ``keys``, where NULL equals NULL."""
+    renamed = right.withColumnsRenamed({k: f"_right_{k}" for k in keys})
+    same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_right_{k}")) for k in keys])
+    return left.join(renamed, same, "left").drop(*[f"_right_{k}" for k in keys])
+
+
+def value_positions(df: DataFrame, value: str, within: Sequence[str] = ()) -> DataFrame:
+    """Each distinct ``value`` per ``within`` group with ``_count``, its rows, and ``_before``,
+    the group's rows with a greater value (NULL counts as the smallest)."""
+    ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    descending = F.col(value).desc_nulls_last()
+    counts = stored(df.groupBy(*within, value).agg(F.count(F.lit(1)).alias("_count"))
+                    .repartitionByRange(ranges, *within, descending)
+                    .withColumn("_range", F.spark_partition_id()), "value_counts")
+
+    def before(count: str, window) -> Column:
+        return F.coalesce(F.sum(count).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    totals = counts.groupBy(*within, "_range").agg(F.sum("_count").alias("_total")).select(
+        *within, "_range", before("_total", Window.partitionBy(*within).orderBy("_range")).alias("_earlier"))
+    placed = counts.withColumn("_inside", before("_count", Window.partitionBy(*within, "_range").orderBy(descending)))
+    return _match(placed, totals, [*within, "_range"]).select(
+        *within, value, "_count", (F.col("_earlier") + F.col("_inside")).alias("_before"))
+
+
+def with_ranks(df: DataFrame, value: str, ranks: Mapping[str, Sequence[str]]) -> DataFrame:
+    """``df`` with one column per entry of ``ranks``: the row's ``rank()`` by ``value``,
+    descending with NULLs last, within the entry's group columns (none: among all rows)."""
+    rows = ranked = stored(df, "unranked_rows")
+    for out, within in ranks.items():
+        places = value_positions(rows, value, within).select(
+            *within, value, (F.col("_before") + 1).cast("int").alias(out))
+        ranked = _match(ranked, places, [*within, value])
+    return ranked
+
+
+def exact_quantile(df: DataFrame, value: str, share: float, out: str) -> DataFrame:
+    """One row with the ``share`` quantile of the non-NULL values, interpolated linearly
+    between neighbours; NULL where there are none."""
+    places = value_positions(df.select(F.col(value).cast("double").alias("_value")).filter("_value IS NOT NULL"), "_value")
+    last = places.agg((F.sum("_count") - 1).alias("_last"))
+    position = F.col("_last") * F.lit(share)
+
+    def value_at(index: Column) -> Column:
+        from_top = F.col("_last") - index
+        return F.max(F.when((F.col("_before") <= from_top) & (from_top < F.col("_before") + F.col("_count")), F.col("_value")))
 
+    ends = places.crossJoin(F.broadcast(last)).agg(
+        value_at(F.floor(position)).alias("_low"), value_at(F.ceil(position)).alias("_high"),
+        F.max(F.ceil(position) - position).alias("_to_high"), F.max(position - F.floor(position)).alias("_from_low"))
+    return ends.select(F.when(F.col("_low") == F.col("_high"), F.col("_low")).otherwise(
+        F.col("_to_high") * F.col("_low") + F.col("_from_low") * F.col("_high")).alias(out))

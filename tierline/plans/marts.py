@@ -15,7 +15,7 @@ from tierline.context import RunContext
 from tierline.functions.columns import round_half_up
 from tierline.operators.cleanse import stamp_gold
 from tierline.operators.joins import broadcast_if_small
-from tierline.operators.ranking import global_rank
+from tierline.operators.ranking import with_ranks
 
 COMPLETED = "COMPLETED"
 SURGE_HOURS = (7, 8, 17, 18)
@@ -47,20 +47,19 @@ def driver_totals(trips: DataFrame) -> DataFrame:
         round_half_up(F.try_divide(F.col("total_revenue"), F.col("active_days")), 2, "decimal(22,2)"))
 
 
-def driver_performance(trips: DataFrame, drivers: DataFrame, ctx: RunContext) -> DataFrame:
-    """Driver totals joined to the driver's attributes, then ranked by revenue
-    overall and within the driver's status."""
+def driver_summary(trips: DataFrame, drivers: DataFrame) -> DataFrame:
+    """Driver totals joined to the driver's attributes."""
     dims = drivers.select("DriverID", "DriverCode", "FirstName", "LastName", "Status", "HomeLocationID")
-    joined = global_rank(driver_totals(trips).join(dims, "DriverID", "inner"), "total_revenue",
-                         "revenue_rank_overall")
-    by_status = Window.partitionBy("Status").orderBy(F.col("total_revenue").desc())
-    out = joined.select(
+    return driver_totals(trips).join(dims, "DriverID", "inner").select(
         "DriverID", "DriverCode", "FirstName", "LastName", "Status", "HomeLocationID",
         "total_trips", "total_revenue", "average_rating", "avg_trip_distance", "active_days",
-        "first_trip_date", "last_trip_date", "revenue_per_day",
-        F.col("revenue_rank_overall").cast("int").alias("revenue_rank_overall"),
-        F.rank().over(by_status).alias("revenue_rank_within_status"),
-    )
+        "first_trip_date", "last_trip_date", "revenue_per_day")
+
+
+def driver_performance(trips: DataFrame, drivers: DataFrame, ctx: RunContext) -> DataFrame:
+    """The driver summary, ranked by revenue overall and within the driver's status."""
+    out = with_ranks(driver_summary(trips, drivers), "total_revenue",
+                     {"revenue_rank_overall": [], "revenue_rank_within_status": ["Status"]})
     return stamp_gold(out, ctx)
 
 

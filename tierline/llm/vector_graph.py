@@ -132,6 +132,9 @@ def build_index(vectors: DataFrame, copies: int, id_column: str = "vec_id", vect
     shards = F.ceil(F.count(F.lit(1)) / SHARD_VECTORS).cast("int").alias("shards")
     dealt = distinct.join(distinct.groupBy("size").agg(shards), "size").select(
         "size", F.pmod(F.xxhash64("vector"), "shards").alias("shard"), "vector", "ids")
+    # A shard is little data but much work, so each gets a task of its own.
+    tasks = 2 * (distinct.count() // SHARD_VECTORS + 1)
+    dealt = dealt.repartitionByRange(tasks, "size", "shard")
 
     def build(key: tuple, rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("first", "ascending")])

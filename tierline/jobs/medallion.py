@@ -46,7 +46,7 @@ def daily_medallion_run(spark: SparkSession, folder: str, ctx: RunContext | None
     rules = trip_quality.trip_rules(stored["drivers"], stored["customers"], c)
     flagged = dq.flag_rules(stored["trips"], rules).checkpoint(eager=True)
     write_run(dq.evaluate(flagged, rules, "trips", c), audit_path(spark, "dq_audit"), "RunID", c.run_id)
-    write_quarantine(spark, dq.quarantine(flagged, c))
+    write_quarantine(spark, dq.quarantine(flagged, c), c)
     score = dq.table_score(flagged, len(rules), "trips", threshold, mode).first()
     steps.append(("quality", "trips", "Passed" if score["passed"] else "Failed", score["failures"]))
 

@@ -31,7 +31,7 @@ EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-LOCAL_PHONE = r"(?<![0-9A-Za-z(+.-])(?<!\+[0-9]{1,3}[\x20.-]?)\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9A-Za-z.-])"
+LOCAL_PHONE = r"(?<![0-9A-Za-z(+.-])(?<!\+[0-9]{1,3}[\x20.-]?)\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9A-Za-z]|[.-][0-9A-Za-z])"
 CODE = r"(?<![A-Za-z0-9_.@%+-])[A-Za-z0-9_]{12,}+(?![A-Za-z0-9_.@%+-]*@)"
 
 BASE_KINDS = ("email", "ip", "card", "phone")

@@ -32,7 +32,10 @@ IP = r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 LOCAL_PHONE = r"(?<![0-9A-Za-z(+.-])(?<!\+[0-9]{1,3}[\x20.-]?)\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9A-Za-z]|[.-][0-9A-Za-z])"
-CODE = r"(?<![A-Za-z0-9_.@%+-])[A-Za-z0-9_]{12,}+(?![A-Za-z0-9_.@%+-]*@)"
+# Codes are unbroken, except that Slack tokens and Google keys go on over hyphens, and JSON
+# web tokens also over dots.
+CODE = (r"(?<![A-Za-z0-9_.@%+-])(?:eyJ[A-Za-z0-9_]*+(?:[.-]++[A-Za-z0-9_]++)*+"
+        r"|(?:xox[bp]|AIza)[A-Za-z0-9_]*+(?:-++[A-Za-z0-9_]++)*+|[A-Za-z0-9_]{12,}+)(?![A-Za-z0-9_.@%+-]*@)")
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "local_phone", "credential")
@@ -103,8 +106,8 @@ def candidates(text: Column) -> Column:
         "phone": _where(F.contains(text, F.lit("+")), _matches(
             text, PHONE, lambda value: F.length(_digits(value)).between(9, 15))),
         "local_phone": _where(text.rlike(r"[0-9]{3}[\x20.-][0-9]{4}"), _matches(text, LOCAL_PHONE, any_match)),
-        "credential": _where(text.rlike(r"[A-Za-z0-9_]{12}"), _matches(
-            text, CODE, lambda value: value.rlike("[0-9]") & value.rlike("[A-Za-z]"))),
+        "credential": _where(text.rlike(r"[A-Za-z0-9_.-]{12}"), _matches(
+            text, CODE, lambda value: (F.length(value) >= 12) & value.rlike("[0-9]") & value.rlike("[A-Za-z]"))),
     }
     return F.struct(*[column.alias(kind) for kind, column in found.items()])
 

@@ -97,7 +97,7 @@ def pack_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     kind = StructType([id_field, *[StructField(c, LongType()) for c in PIECE_FIELDS], StructField("ids", BinaryType())])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, packer = Tokens(content.value), Packer(capacity, TaskContext.get().partitionId() << 40)
+        tokens, packer = Tokens(content.value, added_tokens=True), Packer(capacity, TaskContext.get().partitionId() << 40)
 
         def packed() -> pa.RecordBatch:
             columns = list(zip(*packer.packed)) or [()] * 7

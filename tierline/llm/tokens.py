@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import os
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import tiktoken
@@ -35,23 +35,26 @@ def encoder(content: bytes) -> tiktoken.Encoding:
     other = [b for b in range(256) if b not in plain]
     byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
     file = json.loads(content)
-    special = {token["content"] for token in file["added_tokens"]}
-    ranks = {bytes(byte_of[c] for c in token): i for token, i in file["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    added = {token["content"]: token["id"] for token in file["added_tokens"]}
+    ranks = {bytes(byte_of[c] for c in token): i for token, i in file["model"]["vocab"].items() if token not in added}
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
 class Tokens:
     """Turns texts into arrays of ids; made once per task from the file's content.
 
-    Strings of special tokens in a text are ordinary text.
+    With ``added_tokens``, a string of the file's added tokens in a text, such as
+    ``<|endoftext|>``, becomes that token's id. Otherwise it is ordinary text, so that no text
+    can hold an id that separates documents.
     """
 
-    def __init__(self, content: bytes):
-        self.encoding = encoder(content)
+    def __init__(self, content: bytes, added_tokens: bool = False):
+        encoding = encoder(content)
+        self.encode = partial(encoding.encode, allowed_special="all") if added_tokens else encoding.encode_ordinary
 
     def ids(self, text: str | None, end: int) -> np.ndarray:
         """Ids of the text followed by ``end``; a null text is empty."""
-        return np.array([*self.encoding.encode_ordinary(text or ""), end], "<u4")
+        return np.array([*self.encode(text or ""), end], "<u4")
 
 
 def shared_tokenizer(spark: SparkSession, path: str | None = None):

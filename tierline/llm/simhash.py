@@ -123,27 +123,40 @@ def link_fingerprints(prints: DataFrame) -> DataFrame:
     return close.unionByName(near.join(lowest, "value").select("a", "b"))
 
 
+def _rooted_fingerprints(prints: DataFrame, id_column: str) -> DataFrame:
+    """``(fingerprint, first_id, root, component_id)``: each fingerprint's own smallest id, the
+    root that names its group, and the group's smallest id. Groups can share an id, never a root."""
+    nodes = stored(prints.groupBy("fingerprint").agg(F.min(id_column).alias("first_id")), "fingerprints")
+    roots = connected_components(link_fingerprints(nodes)).withColumnRenamed("node", "fingerprint")
+    rooted = stored(nodes.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint")), "rooted")
+    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    return rooted.join(smallest, "root").select("fingerprint", "first_id", "root", "component_id")
+
+
 def near_duplicate_groups(prints: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """``(fingerprint, component_id)``: the smallest id among all documents that links reach.
 
     ``prints`` has one row per document with its ``fingerprint``. Copies meet as one
     fingerprint before anything is linked.
     """
-    nodes = stored(prints.groupBy("fingerprint").agg(F.min(id_column).alias("first_id")), "fingerprints")
-    roots = connected_components(link_fingerprints(nodes)).withColumnRenamed("node", "fingerprint")
-    rooted = stored(nodes.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint")), "rooted")
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return rooted.join(smallest, "root").select("fingerprint", "component_id")
+    return _rooted_fingerprints(prints, id_column).select("fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                          shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """One row of ``docs`` per group of near-duplicates: the one with the smallest id.
 
-    Null and texts without words count as copies of each other. Where an id occurs twice,
-    one of its rows stays. Rows without an id stay only where their whole group has none.
+    Null and texts without words count as copies of each other. Ids may repeat or be null:
+    every group keeps a row, one without an id only where the whole group has none.
     """
     prints = stored(with_fingerprint(docs.select(id_column, text_column), text_column, shingle_words)
                     .select(id_column, "fingerprint"), "fingerprints")
-    keep = near_duplicate_groups(prints, id_column).select(F.col("component_id").alias("kept_id")).distinct()
-    return docs.join(keep, docs[id_column].eqNullSafe(keep["kept_id"]), "left_semi").dropDuplicates([id_column])
+    # An id can stand in several groups, but with its fingerprint it names one.
+    keep = stored(_rooted_fingerprints(prints, id_column).filter(F.col("first_id").eqNullSafe(F.col("component_id")))
+                  .groupBy("root").agg(F.min("fingerprint").alias("kept_print"), F.min("component_id").alias("kept_id"))
+                  .select("kept_id", "kept_print"), "kept")
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    first = rows.join(keep.select("kept_id").distinct(), F.col("id").eqNullSafe(F.col("kept_id")), "left_semi")
+    found = with_fingerprint(first, "text", shingle_words).select("row", "id", "fingerprint")
+    kept = found.join(keep, F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("fingerprint") == F.col("kept_print")), "left_semi")
+    return kept.dropDuplicates(["id", "fingerprint"]).select("row.*")

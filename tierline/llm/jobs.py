@@ -13,6 +13,7 @@ from tierline.llm.quality_rules import STATISTICS, fit_ngram_ratio, judge_docume
 from tierline.llm.simhash import near_duplicate_groups, with_fingerprint
 from tierline.llm.suffix_dedup import remove_repeated_strings
 from tierline.llm.text import read_table, stored
+from tierline.llm.token_alignment import align_tokens, rate_links
 from tierline.llm.url_filter import filter_urls
 from tierline.llm.vector_graph import build_index, search_index
 
@@ -93,3 +94,11 @@ def repeated_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return remove_repeated_strings(read_table(spark, sf_dir, "documents")).select(
         "doc_id", F.col("units").alias("n_bytes"), F.col("removed").alias("n_removed"), F.col("spans").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def linked_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match in each document, and how common its links are."""
+    aligned = align_tokens(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    digest = F.when(F.col("aligned.n_a") > 0, F.sha2("aligned.groups", 256)).otherwise("")
+    return rate_links(aligned.select("doc_id", *[f"aligned.{c}" for c in ("n_a", "n_b", "n_groups", "n_links")],
+                                     digest.alias("groups_sha256"), "aligned.pairs", "aligned.times", "aligned.block"))

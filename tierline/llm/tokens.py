@@ -4,15 +4,21 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from functools import lru_cache, partial
 
 import numpy as np
 import tiktoken
 from pyspark.sql import SparkSession
+from tokenizers import Tokenizer
 
 #: Splits text into the pieces within which a byte-level BPE merges.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: ``tiktoken`` tracks back over white space and fails on runs of about a million characters.
+LONG_SPACE = 50_000
+LONG_RUN = re.compile(rf"(?<!\s)\s{{{LONG_SPACE}}}")
+
 
 def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -40,6 +46,14 @@ def encoder(content: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
+@lru_cache(maxsize=2)
+def patient_encoder(content: bytes, added_tokens: bool) -> Tokenizer:
+    """A slower encoder that gives the same ids and takes any text."""
+    tokenizer = Tokenizer.from_str(content.decode())
+    tokenizer.encode_special_tokens = not added_tokens
+    return tokenizer
+
+
 class Tokens:
     """Turns texts into arrays of ids; made once per task from the file's content.
 
@@ -50,7 +64,13 @@ class Tokens:
 
     def __init__(self, content: bytes, added_tokens: bool = False):
         encoding = encoder(content)
-        self.encode = partial(encoding.encode, allowed_special="all") if added_tokens else encoding.encode_ordinary
+        self.quick = partial(encoding.encode, allowed_special="all") if added_tokens else encoding.encode_ordinary
+        self.content, self.added_tokens = content, added_tokens
+
+    def encode(self, text: str) -> list[int]:
+        if len(text) >= LONG_SPACE and LONG_RUN.search(text):
+            return patient_encoder(self.content, self.added_tokens).encode(text, add_special_tokens=False).ids
+        return self.quick(text)
 
     def ids(self, text: str | None, end: int) -> np.ndarray:
         """Ids of the text followed by ``end``; a null text is empty."""

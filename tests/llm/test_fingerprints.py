@@ -5,6 +5,7 @@ from collections import Counter
 from math import log2
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tierline.llm import fingerprints as prints
@@ -26,7 +27,9 @@ def test_entropy_levels_match_counting(monkeypatch):
     assert len(prints.entropy_levels(np.frombuffer(b"short", np.uint8))) == 0
 
 
-def test_features_win_enough_groups():
+@pytest.mark.parametrize("block", [1 << 16, 50])
+def test_features_win_enough_groups(block, monkeypatch):
+    monkeypatch.setattr(prints, "BLOCK", block)
     rng = random.Random(2)
     for size in (1, 5, 40, 400):
         ranks = [rng.randrange(9) for _ in range(size)]

@@ -26,6 +26,8 @@ FILTER_BITS, FILTER_FEATURES, HASHES = 2048, 160, 5
 LEVELS = 1000
 #: Bytes whose entropies are computed at a time, to stay in the processor's cache.
 BLOCK = 1 << 16
+#: Bytes of texts that are rated together.
+GROUP_BYTES = 1 << 20
 
 _N_LOG_N = np.round(2 ** 20 * np.append(0, np.arange(1, WINDOW + 1) * np.log2(np.arange(1, WINDOW + 1)))).astype(np.int64)
 # What the n-th equal byte of a stretch adds to the sum of n log n over its bytes.
@@ -60,14 +62,18 @@ def feature_starts(ranks: np.ndarray) -> np.ndarray:
     Every group of ``RIVALS`` neighbours is won by its rarest stretch, of equals by the first.
     Groups may reach over the ends of the text, so that short texts have winners too.
     """
-    edge = np.full(RIVALS - 1, np.iinfo(np.int64).max)
-    best = np.concatenate([edge, ranks.astype(np.int64) << 40 | np.arange(len(ranks)), edge])
-    width = 1
-    while width < RIVALS:
-        best = np.minimum(best[:-width], best[width:])
-        width *= 2
-    changes = np.flatnonzero(np.concatenate([[True], best[1:] != best[:-1], [True]]))
-    return best[changes[:-1]][np.diff(changes) >= MIN_WINS] & ((1 << 40) - 1)
+    wins = np.zeros(len(ranks), np.uint8)
+    for start in range(0, len(ranks) + RIVALS - 1, BLOCK):
+        low, high = start - RIVALS + 1, min(start + BLOCK, len(ranks) + RIVALS - 1)
+        inside = ranks[max(0, low):high]
+        best = np.full(high - low, np.iinfo(np.int64).max)
+        best[max(0, -low):max(0, -low) + len(inside)] = inside.astype(np.int64) << 32 | np.arange(len(inside))
+        width = 1
+        while width < RIVALS:
+            best = np.minimum(best[:-width], best[width:])
+            width *= 2
+        wins[max(0, low):high] += np.bincount(best & 0xFFFFFFFF, minlength=len(inside)).astype(np.uint8)
+    return np.flatnonzero(wins >= MIN_WINS)
 
 
 def bloom_chain(features: list[bytes]) -> bytes:
@@ -80,17 +86,30 @@ def bloom_chain(features: list[bytes]) -> bytes:
     return np.packbits(bits).tobytes()
 
 
+def joined(texts: list[str | None]) -> Iterator[tuple[list[bytes], np.ndarray]]:
+    """The texts as UTF-8 in groups of about ``GROUP_BYTES``, each with the entropy levels of the
+    group's texts in one piece."""
+    parts, size = [], 0
+    for text in texts:
+        parts.append((text or "").encode())
+        size += len(parts[-1])
+        if size >= GROUP_BYTES:
+            yield parts, entropy_levels(np.frombuffer(b"".join(parts), np.uint8))
+            parts, size = [], 0
+    yield parts, entropy_levels(np.frombuffer(b"".join(parts), np.uint8))
+
+
 def fingerprints(texts: list[str | None], ranks: np.ndarray) -> Iterator[bytes]:
     """The fingerprint of each text; null and empty texts have an empty one."""
-    parts = [(text or "").encode() for text in texts]
-    levels, start = entropy_levels(np.frombuffer(b"".join(parts), np.uint8)), 0
-    for part in parts:
-        if len(part) < WINDOW:
-            yield bloom_chain([part] if part else [])
-        else:
-            chosen = feature_starts(ranks[levels[start:start + len(part) - WINDOW + 1]])
-            yield bloom_chain([part[at:at + WINDOW] for at in chosen.tolist()])
-        start += len(part)
+    for parts, levels in joined(texts):
+        start = 0
+        for part in parts:
+            if len(part) < WINDOW:
+                yield bloom_chain([part] if part else [])
+            else:
+                chosen = feature_starts(ranks[levels[start:start + len(part) - WINDOW + 1]])
+                yield bloom_chain([part[at:at + WINDOW] for at in chosen.tolist()])
+            start += len(part)
 
 
 def likeness(a: bytes, b: bytes) -> float:
@@ -119,10 +138,8 @@ def fit_rarity(docs: DataFrame, text_column: str = "text") -> np.ndarray:
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(LEVELS + 1, np.int64)
-        for batch in batches:
-            parts = [text.encode() for text in batch[0].to_pylist() if text]
-            levels, start = entropy_levels(np.frombuffer(b"".join(parts), np.uint8)), 0
-            inside = np.ones(len(levels), bool)
+        for parts, levels in (group for batch in batches for group in joined(batch[0].to_pylist())):
+            inside, start = np.ones(len(levels), bool), 0
             for part in parts[:-1]:
                 start += len(part)
                 inside[max(0, start - WINDOW + 1):start] = False

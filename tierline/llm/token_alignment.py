@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
 
 from tierline.llm.text import stored
@@ -33,9 +34,11 @@ from tierline.llm.tokens import Tokens, encoder, shared_tokenizer
 #: A stretch from one space after other text to the next.
 STRETCH = re.compile(r" \s*+\S*+(?:[^\S ]\s*+\S*+)*+")
 #: Characters of the stretches that a task remembers.
-REMEMBERED = 4_000_000
+REMEMBERED = 1_500_000
+#: Documents aligned at a time; their groups take several times the room of their texts.
+AT_ONCE = 200
 #: Linked pairs of ids in a block of neighbouring documents.
-BLOCK_PAIRS = 1 << 21
+BLOCK_PAIRS = 1 << 20
 #: Bits of a pair that hold its second id.
 SECOND = 32
 
@@ -122,7 +125,8 @@ class Aligner:
         return (len(a), len(b), len(groups), sum(times), ";".join(shown), array("q", pairs).tobytes(), array("q", times).tobytes())
 
 
-ALIGNED = ("n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<long>, times array<long>, block long")
+ALIGNED = StructType([*[StructField(c, LongType()) for c in ("n_a", "n_b", "n_groups", "n_links")], StructField("groups", StringType()),
+                      *[StructField(c, ArrayType(LongType())) for c in ("pairs", "times")], StructField("block", LongType())])
 
 
 def align_tokens(docs: DataFrame, text_column: str = "text", byte_tokenizer: str | None = None,
@@ -141,12 +145,14 @@ def align_tokens(docs: DataFrame, text_column: str = "text", byte_tokenizer: str
     with open(piece_model or default_piece_model(), "rb") as file:
         b_content = context.broadcast(file.read())
 
-    @F.arrow_udf(ALIGNED)
-    def align(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    names = [field.name for field in ALIGNED]
+    kept = [field for field in docs.schema if field.name != "aligned"]
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner, block, room = Aligner(a_content.value, b_content.value), TaskContext.get().partitionId() << 32, BLOCK_PAIRS
-        for part in parts:
+        for batch in (batch.slice(start, AT_ONCE) for batch in batches for start in range(0, batch.num_rows, AT_ONCE)):
             rows = []
-            for text in part.to_pylist():
+            for text in batch[text_column].to_pylist():
                 found = aligner.stretches(text) if text else [None]
                 if None in found:
                     rows.append((0, 0, 0, 0, "", np.empty(0, np.int64), np.empty(0, np.int64), block))
@@ -158,12 +164,11 @@ def align_tokens(docs: DataFrame, text_column: str = "text", byte_tokenizer: str
                 room -= len(pairs)
                 if room < 0:
                     block, room = block + 1, BLOCK_PAIRS
-            columns = list(zip(*rows)) or [()] * 8
             types = [*[pa.int64()] * 4, pa.string(), *[pa.list_(pa.int64())] * 2, pa.int64()]
-            names = ["n_a", "n_b", "n_groups", "n_links", "groups", "pairs", "times", "block"]
-            yield pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+            made = pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+            yield pa.RecordBatch.from_arrays([*[batch[field.name] for field in kept], made], [*[field.name for field in kept], "aligned"])
 
-    return docs.withColumn("aligned", align(F.col(text_column)))
+    return docs.mapInArrow(align, StructType([*kept, StructField("aligned", ALIGNED)]))
 
 
 def rate_links(aligned: DataFrame) -> DataFrame:

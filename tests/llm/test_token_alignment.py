@@ -5,25 +5,24 @@ from bisect import bisect_right
 from collections import Counter
 from itertools import accumulate
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tierline.llm import token_alignment
-from tierline.llm.token_alignment import align_tokens, common_groups, default_piece_model, rate_links
+from tierline.llm.token_alignment import align_tokens, common_ends, default_piece_model, rate_links
 from tierline.llm.tokens import default_tokenizer, encoder, tokenizer_bytes
 
 
-def test_groups_end_at_every_common_end():
+def test_search_finds_every_common_end():
     rng = random.Random(1)
     for _ in range(500):
-        size = rng.randrange(1, 60)
-        a, b = ([*sorted(rng.sample(range(1, size), rng.randrange(0, size))), size] for _ in range(2))
-        groups = common_groups(a, b)
-        ends = sorted(set(a) & set(b))
-        assert [(a[g[1] - 1], b[g[3] - 1]) for g in groups] == [(end, end) for end in ends]
-        assert [g[0] for g in groups] == [0] + [g[1] for g in groups[:-1]]
-        assert [g[2] for g in groups] == [0] + [g[3] for g in groups[:-1]]
+        size = rng.randrange(1, 90)
+        known = sorted({*rng.sample(range(1, size + 1), rng.randrange(0, 3) if size > 3 else 0), size})
+        a, b = (sorted({*rng.sample(range(1, size + 1), rng.randrange(0, size)), *known}) for _ in range(2))
+        found = common_ends(np.array(a), np.array(b), np.array([a.index(end) for end in known]))
+        assert [a[i] for i in found] == sorted(set(a) & set(b))
 
 
 def plain_links(texts):
@@ -49,10 +48,10 @@ def plain_links(texts):
         yield a, b, groups, links
 
 
-@pytest.mark.parametrize("block_pairs, remembered", [(1 << 21, 1 << 21), (50, 30)])
-def test_links_match_a_plain_version(spark, block_pairs, remembered, monkeypatch):
+@pytest.mark.parametrize("block_pairs, small_group", [(1 << 20, 1 << 12), (50, 1)])
+def test_links_match_a_plain_version(spark, block_pairs, small_group, monkeypatch):
     monkeypatch.setattr(token_alignment, "BLOCK_PAIRS", block_pairs)
-    monkeypatch.setattr(token_alignment, "REMEMBERED", remembered)
+    monkeypatch.setattr(token_alignment, "SMALL_GROUP", small_group)
     rng = random.Random(2)
     words = ["the", "Straße", "entanglement", "naïve", "日本語", "x1", "1234567", "don't", "\n\n", " ", "  ", "<|endoftext|>", "\t", "🙂", "=====", "\xa0"]
     texts = [rng.choice([" ", "", " "]).join(rng.choices(words, k=rng.randrange(1, 40))) for _ in range(150)]

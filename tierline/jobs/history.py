@@ -7,58 +7,53 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tierline.context import RunContext
 from tierline.jobs.common import Inputs, persist_at
 from tierline.operators import history as hist
+from tierline.operators.stored_history import StoredHistory
 from tierline.plans import trip_history as th
 from tierline.session import new_work_dir
-from tierline.sources.tables import write_table
+from tierline.sources.schemas import SOURCE_DDL
 
 DEFAULT_VERSION = 365
 KEYS = [th.KEY]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
+def open_history(spark: SparkSession, path: str | None = None) -> StoredHistory:
+    """The stored trips history at ``path``, or a new, empty one."""
+    schema = StructType([*StructType.fromDDL(SOURCE_DDL["trips"]).fields, *StructType.fromDDL(
+        "_version bigint, _commit_ts timestamp_ntz, _op string").fields])
+    return StoredHistory(spark, path or f"{new_work_dir(spark, 'history_trips')}/table", schema, KEYS, th.compare_columns())
 
 
-def write_history(spark: SparkSession, raw: DataFrame, path: str) -> DataFrame:
-    """Append the change rows of every version not yet committed at ``path``.
+def load_history(history: StoredHistory, raw: DataFrame) -> StoredHistory:
+    """Append a version for every load date after the last one loaded. Only the current state
+    and the new rows are read, and a load that broke off is simply run again."""
+    last = history.last()
+    if last is None:
+        history.append(th.build_history(raw), th.versions(raw).drop("loaddate"))
+        return history
+    done = history.log().filter("operation = 'WRITE'").agg(F.max("_commit_ts")).first()[0]
+    new = raw.filter(F.col("loaddate") > F.lit(done).cast("date"))
+    versions = th.versions(new).withColumn("_version", F.col("_version") + last["_version"])
+    if not versions.isEmpty():
+        state = history.as_of_version(last["_version"]).select(*raw.columns)
+        changes = th.changes_by_load(state.unionByName(new), versions)
+        history.append(changes, versions.drop("loaddate"))
+    return history
 
-    A version's rows become visible only when its write job commits, so after a
-    failure the folder holds whole versions and a rerun resumes at the first
-    missing one."""
-    changes = th.build_history(raw)
-    if _exists(spark, path):
-        done = read_history(spark, path, changes).agg(F.max("_version")).first()[0] or 0
-        changes = changes.filter(F.col("_version") > done)
-    write_table(with_commit_month(changes), path, mode="append", partition_by=["_commit_month"])
-    return read_history(spark, path, changes)
 
+def _history(spark: SparkSession, inp: Inputs, path: str | None = None) -> StoredHistory:
+    return load_history(open_history(spark, path), inp.raw("trips"))
 
-def with_commit_month(history: DataFrame) -> DataFrame:
-    """History rows with ``_commit_month`` (yyyyMM), the folder level they are
-    stored under: few folders, and time-travel filters on commit time prune them."""
-    return history.withColumn("_commit_month", F.date_format("_commit_ts", "yyyyMM").cast("int"))
 
-
-def read_history(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    schema = StructType([*like.schema.fields, StructField("_commit_month", IntegerType())])
-    return spark.read.schema(schema).parquet(path).select(*like.columns)
-
-
-def _history(spark: SparkSession, inp: Inputs) -> DataFrame:
-    return write_history(spark, inp.raw("trips"), new_work_dir(spark, "history_trips"))
-
-
-def trip_version_history_build(spark: SparkSession, folder: str, ctx: RunContext | None = None) -> DataFrame:
+def trip_version_history_build(spark: SparkSession, folder: str, ctx: RunContext | None = None,
+                               path: str | None = None) -> DataFrame:
+    """Bring the stored history at ``path`` up to date with the loads; return all of its rows."""
     inp = Inputs(spark, folder, ctx)
-    return _history(spark, inp).select(*th.SNAPSHOT_COLUMNS, "_version", "_commit_ts", "_op")
+    return _history(spark, inp, path).rows().select(*th.SNAPSHOT_COLUMNS, "_version", "_commit_ts", "_op")
 
 
 def record_trip_versions(spark: SparkSession, folder: str, ctx: RunContext | None = None,
@@ -78,48 +73,60 @@ def trip_table_history(spark: SparkSession, folder: str, ctx: RunContext | None
 
 
 def trips_as_of_version(spark: SparkSession, folder: str, ctx: RunContext | None = None,
-                        version: int = DEFAULT_VERSION) -> DataFrame:
+                        version: int = DEFAULT_VERSION, path: str | None = None) -> DataFrame:
+    """The trips at a version: read from the stored history at ``path``, or from the raw loads."""
+    if path is not None:
+        return open_history(spark, path).as_of_version(version).select(*th.SNAPSHOT_COLUMNS)
     inp = Inputs(spark, folder, ctx)
     return hist.as_of_version(th.build_history(inp.raw("trips")), KEYS, version).select(*th.SNAPSHOT_COLUMNS)
 
 
 def trips_as_of_time(spark: SparkSession, folder: str, ctx: RunContext | None = None,
-                     ts: dt.datetime | None = None) -> DataFrame:
-    inp = Inputs(spark, folder, ctx)
+                     ts: dt.datetime | None = None, path: str | None = None) -> DataFrame:
+    """The trips at a time: read from the stored history at ``path``, or from the raw loads."""
     ts = ts or th.default_as_of()
+    if path is not None:
+        return open_history(spark, path).as_of_time(ts).select(*th.SNAPSHOT_COLUMNS)
+    inp = Inputs(spark, folder, ctx)
     return hist.as_of_timestamp(th.build_history(inp.raw("trips")), KEYS, ts).select(*th.SNAPSHOT_COLUMNS)
 
 
 def restore_trips_version(spark: SparkSession, folder: str, ctx: RunContext | None = None,
-                          version: int = DEFAULT_VERSION) -> DataFrame:
+                          version: int = DEFAULT_VERSION, path: str | None = None) -> DataFrame:
     """Append a new version that restores the state at ``version``; return its rows."""
     inp = Inputs(spark, folder, ctx)
-    path = new_work_dir(spark, "history_trips")
-    history = write_history(spark, inp.raw("trips"), path)
-    restore = hist.restore_version(history, KEYS, version, th.compare_columns(), inp.ctx.now)
-    restore = restore.select(*history.columns).checkpoint(eager=True)
-    write_table(with_commit_month(restore), path, mode="append", partition_by=["_commit_month"])
-    return restore.select("TripCode", "TripID", "ModifiedDate", "TotalAmount", "_op", "_version", "_commit_ts")
+    restored = _history(spark, inp, path).restore(version, inp.ctx.now)
+    return restored.select("TripCode", "TripID", "ModifiedDate", "TotalAmount", "_op", "_version", "_commit_ts")
 
 
 def clone_trips_snapshot(spark: SparkSession, folder: str, ctx: RunContext | None = None,
-                         version: int = DEFAULT_VERSION) -> DataFrame:
+                         version: int = DEFAULT_VERSION, path: str | None = None) -> DataFrame:
     """Deep clone: an independent copy of the state at ``version`` in its own folder."""
     inp = Inputs(spark, folder, ctx)
-    history = _history(spark, inp)
-    snapshot = hist.as_of_version(history, KEYS, version).select(*th.SNAPSHOT_COLUMNS)
+    snapshot = _history(spark, inp, path).as_of_version(version).select(*th.SNAPSHOT_COLUMNS)
     return hist.deep_clone(snapshot, f"{new_work_dir(spark, 'clone_trips')}/table")
 
 
 def expire_trip_history(spark: SparkSession, folder: str, ctx: RunContext | None = None,
-                        hours: int = 168) -> DataFrame:
-    """Write the retained history rows to a new folder that replaces the old one."""
+                        hours: int = 168, path: str | None = None) -> DataFrame:
+    """Replace the stored history by the rows that versions of the last ``hours`` need."""
     inp = Inputs(spark, folder, ctx)
-    history = _history(spark, inp)
-    kept = hist.expire_history(history, KEYS, inp.ctx.now, hours)
-    stored = persist_at(spark, with_commit_month(kept), new_work_dir(spark, "history_trips"),
-                        partition_by=["_commit_month"])
-    return stored.select("TripCode", "_version", "_commit_ts", "_op", "TotalAmount")
+    kept = _history(spark, inp, path).expire(inp.ctx.now, hours)
+    return kept.select("TripCode", "_version", "_commit_ts", "_op", "TotalAmount")
+
+
+def trip_history_lifecycle(spark: SparkSession, folder: str, ctx: RunContext | None = None, version: int | None = None,
+                           at: dt.datetime | None = None, hours: int = 168, path: str | None = None) -> DataFrame:
+    """Take one stored history through its loads, a restore and expiry; return the rows it then has.
+
+    By default the state three versions back is restored, a day after the last load."""
+    history = _history(spark, Inputs(spark, folder, ctx), path)
+    last = history.last()
+    if last is not None:
+        at = at or last["_commit_ts"] + dt.timedelta(hours=24)
+        history.restore(version or max(1, last["_version"] - 3), at)
+        history.expire(at, hours)
+    return history.rows().select(*th.SNAPSHOT_COLUMNS[:-1], "_version", "_commit_ts", "_op")
 
 
 def compact_trip_files(spark: SparkSession, folder: str, ctx: RunContext | None = None,

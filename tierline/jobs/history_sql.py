@@ -58,3 +58,22 @@ SELECT TripCode, _version, _commit_ts, _op, TotalAmount FROM (
 
 COMPACT_TRIP_FILES_SQL = f"SELECT TripCode, trip_date, TotalAmount, ModifiedDate FROM ({SILVER_TRIPS_SQL})"
 CLUSTER_TRIPS_BY_DRIVER_DATE_SQL = f"SELECT TripCode, DriverID, trip_date, TotalAmount FROM ({SILVER_TRIPS_SQL})"
+
+_VALUES = ["TripID", "ModifiedDate", "TotalAmount", "TripStatus"]
+_PICKED = ", ".join(f"CASE WHEN o.TripCode IS NULL THEN n.{c} ELSE o.{c} END AS {c}" for c in _VALUES)
+_DIFFERS = " OR ".join(f"n.{c} IS DISTINCT FROM o.{c}" for c in _COMPARE)
+
+TRIP_HISTORY_LIFECYCLE_SQL = f"""{HISTORY_CTE},
+p AS (SELECT max(_version) AS v, greatest(1, max(_version) - 3) AS r, max(_commit_ts) + INTERVAL 24 HOUR AS at FROM versions),
+n AS (SELECT * FROM history QUALIFY row_number() OVER (PARTITION BY TripCode ORDER BY _version DESC) = 1),
+o AS (SELECT * FROM history WHERE _version <= (SELECT r FROM p)
+      QUALIFY row_number() OVER (PARTITION BY TripCode ORDER BY _version DESC) = 1),
+restored AS (SELECT coalesce(o.TripCode, n.TripCode) AS TripCode, {_PICKED}, p.v + 1 AS _version, p.at AS _commit_ts,
+                    CASE WHEN n.TripCode IS NULL THEN 'I' WHEN o.TripCode IS NULL THEN 'D' ELSE 'U' END AS _op
+             FROM n FULL JOIN o ON n.TripCode = o.TripCode CROSS JOIN p
+             WHERE n.TripCode IS NULL OR o.TripCode IS NULL OR {_DIFFERS}),
+every AS (SELECT TripCode, {', '.join(_VALUES)}, _version, _commit_ts, _op FROM history UNION ALL SELECT * FROM restored)
+SELECT TripCode, {', '.join(_VALUES)}, CAST(_version AS BIGINT) AS _version, _commit_ts, _op
+FROM (SELECT every.*, _commit_ts > p.at - INTERVAL 168 HOUR AS recent FROM every CROSS JOIN p)
+QUALIFY recent OR row_number() OVER (PARTITION BY TripCode, recent ORDER BY _version DESC) = 1
+"""

@@ -38,13 +38,17 @@ def versions(raw: DataFrame) -> DataFrame:
         .alias("_commit_ts"))
 
 
-def build_history(raw: DataFrame) -> DataFrame:
-    """All change rows of the trips table, computed in one pass (see
-    :func:`tierline.operators.history.running_states`)."""
+def changes_by_load(raw: DataFrame, committed: DataFrame) -> DataFrame:
+    """The change rows of the load dates in ``committed`` (as made by :func:`versions`), computed
+    in one pass (see :func:`tierline.operators.history.running_states`)."""
     changes = hist.running_states(raw, KEY, "loaddate", ORDER, compare_columns())
-    v = broadcast_if_small(versions(raw).withColumnRenamed("loaddate", "_at"))
-    out = changes.join(v, "_at").drop("_at")
-    return out.select(*column_names("trips"), "_version", "_commit_ts", "_op")
+    v = broadcast_if_small(committed.withColumnRenamed("loaddate", "_at"))
+    return changes.join(v, "_at").select(*column_names("trips"), "_version", "_commit_ts", "_op")
+
+
+def build_history(raw: DataFrame) -> DataFrame:
+    """All change rows of the trips table."""
+    return changes_by_load(raw, versions(raw))
 
 
 def state_at(raw: DataFrame, load_date_upto) -> DataFrame:

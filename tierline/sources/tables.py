@@ -27,6 +27,12 @@ def read_source(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return reader.parquet(source_path(folder, table))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a folder or file is there, in any store that Spark can read."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where)
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """A stored Silver or Gold table."""
     return spark.read.parquet(path)

@@ -8,12 +8,15 @@ state as cleansing everything at once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierline.context import RunContext
 from tierline.operators.dedup import latest_per_key, version_order
 from tierline.plans import silver
+from tierline.sources.keyed import KeyedTable
 from tierline.sources.schemas import column_names
 
 KEY = "TripCode"
@@ -35,6 +38,16 @@ def silver_from_state(state: DataFrame, ctx: RunContext) -> DataFrame:
     return out.withColumn("_load_date", F.date_format("_batch_date", "yyyy-MM-dd")).drop("_batch_date")
 
 
+def upsert_buckets(state: KeyedTable, target: KeyedTable, batch: DataFrame, finish: Callable[[DataFrame], DataFrame]) -> None:
+    """Upsert a batch of raw versions into the stored ``state`` and bring the Silver table
+    ``target`` up to date with it. Both only change in the buckets that the batch falls into,
+    and repeating a batch changes nothing."""
+    touched = state.buckets_of(batch)
+    newest = latest_per_key(state.rows(touched).unionByName(batch.select(*state.schema.names)), [state.key]).checkpoint(eager=True)
+    state.replace(newest, touched)
+    target.replace(finish(newest), touched)
+
+
 def batch_audit(raw: DataFrame, prior_state: DataFrame | None = None) -> DataFrame:
     """Per load date: rows processed and Silver keys inserted, updated and deleted
     when the load dates are upserted in ascending order.

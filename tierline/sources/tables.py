@@ -7,7 +7,8 @@ being silently re-typed.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,6 +67,24 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
     return path
 
 
+def partition_folder(path: str, **values) -> str:
+    """Where a partitioned table at ``path`` keeps the rows with these column values."""
+    return "/".join([path.rstrip("/"), *(f"{column}={quote(str(value), safe='')}" for column, value in values.items())])
+
+
+def replace_partitions(df: DataFrame, path: str, column: str, values: Iterable, within: Sequence[str] = ()) -> None:
+    """Make ``df`` the rows of the partitions ``values`` of ``column``, and leave all others as
+    they are. Values that ``df`` has no rows for end up without rows, where a dynamic overwrite
+    alone would keep their old ones. ``within`` names further partition columns below ``column``.
+    """
+    write_table(df, path, partition_by=[column, *within])
+    present = {row[0] for row in df.select(column).distinct().collect()}
+    for value in set(values) - present:
+        folder = partition_folder(path, **{column: value})
+        if path_exists(df.sparkSession, folder):
+            df.drop(column).limit(0).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
+
+
 def register_table(spark: SparkSession, name: str, path: str, database: str | None = None) -> str:
     """Make a stored table queryable from SQL under ``database.name``; repeatable.
 

@@ -72,17 +72,17 @@ def partition_folder(path: str, **values) -> str:
     return "/".join([path.rstrip("/"), *(f"{column}={quote(str(value), safe='')}" for column, value in values.items())])
 
 
-def replace_partitions(df: DataFrame, path: str, column: str, values: Iterable, within: Sequence[str] = ()) -> None:
+def replace_partitions(df: DataFrame, path: str, column: str, values: Iterable, **below) -> None:
     """Make ``df`` the rows of the partitions ``values`` of ``column``, and leave all others as
     they are. Values that ``df`` has no rows for end up without rows, where a dynamic overwrite
-    alone would keep their old ones. ``within`` names further partition columns below ``column``.
+    alone would keep their old ones. ``below`` gives further partition columns that have one value.
     """
-    write_table(df, path, partition_by=[column, *within])
+    write_table(df, path, partition_by=[column, *below])
     present = {row[0] for row in df.select(column).distinct().collect()}
     for value in set(values) - present:
-        folder = partition_folder(path, **{column: value})
+        folder = partition_folder(path, **{column: value}, **below)
         if path_exists(df.sparkSession, folder):
-            df.drop(column).limit(0).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
+            df.drop(column, *below).limit(0).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
 
 
 def register_table(spark: SparkSession, name: str, path: str, database: str | None = None) -> str:

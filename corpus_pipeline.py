@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierline.llm.jobs import judged_quality
 from tierline.llm.mixing import mix_sources
@@ -13,8 +14,10 @@ from tierline.llm.text import read_table, stored
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality rules reject."""
-    return judged_quality(spark, sf_dir, docs).filter("quality.kept").select(*docs.columns)
+    """Drop documents that the quality rules reject; those without text are among them. Columns
+    of any name pass through."""
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    return judged_quality(spark, sf_dir, rows).filter("quality.kept").select("row.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -50,25 +50,50 @@ NO_AREA = "^\\(?[01]"
 
 #: Characters before a candidate that the context labeler reads.
 CONTEXT = 24
+#: Items, or characters of text, that are handled as one block while long lists and texts are put together.
+BLOCK = 128
 FEATURES = ("by_format", "by_list", "by_context", "mixed", "long")
 VOTES = 3
 
 
+def _bound(value: Column, use) -> Column:
+    """``use(value)``, with the value computed once however often it is used, also inside lambdas."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _positions(items: Column, after) -> Column:
+    """The position before each item and, last, the one after all; ``after(position, item)`` leads on from 0.
+
+    A fold copies what it has gathered at every step. It therefore first gathers one position
+    per block of items, then those within each block, so that long lists stay cheap.
+    """
+    def last(found: Column) -> Column:
+        return F.element_at(found, -1)
+
+    def in_blocks(blocks: Column) -> Column:
+        starts = F.aggregate(blocks, F.array(F.lit(0)), lambda found, block: F.array_append(
+            found, F.aggregate(block, last(found), after)))
+        return F.flatten(F.zip_with(blocks, starts, lambda block, start: F.coalesce(F.slice(F.aggregate(
+            block, F.array(start), lambda found, item: F.array_append(found, after(last(found), item))),
+            1, F.size(block)), F.array(start))))
+
+    firsts = F.filter(F.sequence(F.lit(0), F.size(items), F.lit(BLOCK)), lambda at: at < F.size(items))
+    return _bound(F.transform(firsts, lambda at: F.slice(items, at + 1, BLOCK)), in_blocks)
+
+
 def _matches(text: Column, pattern: str, valid) -> Column:
     """Array of (start, end, value, before) of the matches of ``pattern`` for which ``valid(value)`` holds."""
     marked = F.regexp_replace(F.translate(text, MARK, OTHER), F.lit(pattern), F.lit(f"{MARK}$0{MARK}"))
-    empty = F.expr("struct(0 AS at, false AS inside, '' AS before, "
-                   "CAST(array() AS array<struct<start:int,end:int,value:string,before:string>>) AS found)")
 
-    def step(state: Column, part: Column) -> Column:
-        end = state["at"] + F.length(part)
-        span = F.struct(state["at"].alias("start"), end.alias("end"), part.alias("value"), state["before"].alias("before"))
-        return F.struct(end.alias("at"), (~state["inside"]).alias("inside"),
-                        F.right(part, F.lit(CONTEXT)).alias("before"),
-                        F.when(state["inside"] & valid(part), F.array_append(state["found"], span))
-                        .otherwise(state["found"]).alias("found"))
+    def spans(parts: Column, at: Column) -> Column:
+        every = F.transform(parts, lambda part, i: F.struct(
+            F.get(at, i).alias("start"), F.get(at, i + 1).alias("end"), part.alias("value"),
+            F.right(F.get(parts, i - 1), F.lit(CONTEXT)).alias("before")))
+        # Marks stand on both sides of a match, so every second part is one.
+        return F.filter(every, lambda span, i: (i % 2 == 1) & valid(span["value"]))
 
-    return F.aggregate(F.split(marked, MARK, -1), empty, step, lambda state: state["found"])
+    return _bound(F.split(marked, MARK, -1), lambda parts: _bound(
+        _positions(parts, lambda at, part: at + F.length(part)), lambda at: spans(parts, at)))
 
 
 def _where(condition: Column, found: Column) -> Column:
@@ -216,22 +241,30 @@ def find_personal_data(docs: DataFrame, classifier: SpanClassifier, text_column:
     return rows.select(*kept, F.concat(*map(accepted, KINDS)).alias("personal"))
 
 
+def _without(text: Column, personal: Column) -> Column:
+    """``text`` with its spans replaced by their kinds. The text between spans is cut from short
+    blocks, since cutting from the whole text counts its characters from the start each time."""
+    def cut(blocks: Column, start: Column, end: Column) -> Column:
+        first = F.floor(start / BLOCK).cast("int")
+        around = F.slice(blocks, first + 1, F.ceil(end / BLOCK).cast("int") - first)
+        return F.when(end > start, F.substring(F.array_join(around, ""), start % BLOCK + 1, end - start)).otherwise("")
+
+    def join(blocks: Column, spans: Column, at: Column) -> Column:
+        # A span that starts before the end of an earlier one adds nothing.
+        pieces = F.transform(spans, lambda span, i: F.when(span["start"] >= F.get(at, i), F.concat(
+            cut(blocks, F.get(at, i), span["start"]), F.lit("<"), F.upper(span["kind"]), F.lit(">"))).otherwise(""))
+        return F.concat(F.array_join(pieces, ""), cut(blocks, F.element_at(at, -1), F.length(text)))
+
+    ordered = F.array_sort(F.transform(personal, lambda s: F.struct(s["start"], s["end"], s["kind"])))
+    return _bound(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0)), lambda blocks: _bound(
+        ordered, lambda spans: _bound(_positions(spans, lambda at, span: F.greatest(at, span["end"])),
+                                      lambda at: join(blocks, spans, at))))
+
+
 def redact(docs: DataFrame, classifier: SpanClassifier, text_column: str = "text") -> DataFrame:
     """``docs`` with every span replaced by its kind, such as ``<EMAIL>``; spans that overlap
     are replaced as one. Null texts stay null."""
     rows = docs.select(F.struct("*").alias("row"), F.col(text_column).alias("text"))
-    text = F.col("text")
-
-    def step(state: Column, span: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
-                        F.when(span["start"] >= state["at"], F.array_append(
-                            state["parts"], F.concat(gap, F.lit("<"), F.upper(span["kind"]), F.lit(">"))))
-                        .otherwise(state["parts"]).alias("parts"))
-
-    ordered = F.array_sort(F.transform("personal", lambda s: F.struct(s["start"], s["end"], s["kind"])))
-    clean = F.aggregate(ordered, F.expr("struct(0 AS at, CAST(array() AS array<string>) AS parts)"), step,
-                        lambda state: F.concat(F.array_join(state["parts"], ""), F.substring(text, state["at"] + 1, F.length(text))))
-    clean = F.when(F.size("personal") > 0, clean).otherwise(text)
+    clean = F.when(F.size("personal") > 0, _without(F.col("text"), F.col("personal"))).otherwise(F.col("text"))
     return find_personal_data(rows, classifier).select(
         *[clean.alias(c) if c == text_column else F.col("row")[c].alias(c) for c in docs.columns])

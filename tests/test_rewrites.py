@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from oracle import assert_matches
 from tierline.context import RunContext
 from tierline.jobs import history, quality, streams, streams_sql
+from tierline.jobs.common import Inputs
 from tierline.operators import quality as dq
 from tierline.plans.audit import write_run
 from tierline.session import new_work_dir
@@ -55,15 +56,33 @@ def test_unknown_version_is_refused(spark, odd):
         history.record_trip_versions(spark, odd, version=1_000_000)
 
 
-def test_gate_scores_a_load_date_once_however_it_arrives(spark, sf001, monkeypatch):
-    def land_twice(spark, inp, table):
-        root = new_work_dir(spark, "bronze")
-        raw = inp.raw(table)
-        land_bronze(raw.filter("TripID % 2 = 0"), root, table, run_id="a")
-        land_bronze(raw.filter("NOT coalesce(TripID % 2 = 0, false)"), root, table, run_id="b")
-        return root
-
-    one_go = streams.bronze_stream
-    monkeypatch.setattr(streams, "_land", land_twice)
-    monkeypatch.setattr(streams, "bronze_stream", lambda spark, root, table: one_go(spark, root, table, 400))
-    assert_matches(streams.stream_quality_gate(spark, sf001), sf001, streams_sql.STREAM_QUALITY_GATE_SQL)
+def test_gate_scores_a_load_date_once_however_it_arrives(spark, sf001):
+    inp = Inputs(spark, sf001)
+    raw, root, base = inp.raw("trips"), new_work_dir(spark, "bronze"), new_work_dir(spark, "gate")
+    for run, part in {"a": "TripID % 2 = 0", "b": "NOT coalesce(TripID % 2 = 0, false)"}.items():
+        land_bronze(raw.filter(part), root, "trips", run_id=run)
+        streams.gate_landed_trips(inp, root, base, files_per_trigger=1000)
+    assert_matches(streams.load_date_scores(spark, base).drop("batch"), sf001, streams_sql.STREAM_QUALITY_GATE_SQL)
+
+
+def test_blocked_load_date_loses_the_rows_it_had(spark, sf001):
+    inp = Inputs(spark, sf001)
+    days = [r[0] for r in inp.raw("trips").groupBy("loaddate").count().orderBy(F.desc("count"), "loaddate").limit(2).collect()]
+    raw = inp.raw("trips").filter(F.col("loaddate").isin(days))
+    root, base = new_work_dir(spark, "bronze"), new_work_dir(spark, "gate")
+
+    def accepted():
+        streams.gate_landed_trips(inp, root, base, threshold=0.0, mode="block")
+        return {r.loaddate: r["count"] for r in streams.accepted_trips(spark, base).groupBy("loaddate").count().collect()}
+
+    land_bronze(raw, root, "trips", run_id="a")
+    first = accepted()
+    assert set(first) == set(days)
+    # More trips of the first day, made wrong in several ways so that the day fails.
+    wrong = raw.filter(F.col("loaddate") == days[0]).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(20)))).withColumns({
+        "TripCode": F.concat("TripCode", F.lit("-"), "copy"), "DriverID": F.lit(-5).cast("bigint"),
+        "CustomerID": F.lit(-5).cast("bigint"), "FareAmount": F.lit(5000).cast("decimal(10,2)")}).drop("copy")
+    land_bronze(wrong, root, "trips", run_id="b")
+    assert accepted() == {days[1]: first[days[1]]}
+    audit = spark.read.parquet(f"{base}/audit").groupBy("batch").count().collect()
+    assert [r["count"] for r in audit] == [9] * len(audit) and len(audit) == 2

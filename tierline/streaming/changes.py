@@ -1,54 +1,34 @@
 """Applying a change feed as a stream with per-key state in the state store.
 
-``applyInPandasWithState`` keeps, per key, the sequence number of the last applied
-change. Each micro-batch only touches the keys it carries: a change is emitted when
-its sequence number is greater than the stored one (so late, older changes are
-ignored and a delete stays deleted until a later-sequenced change arrives). The
-emitted changes are appended to a log, one partition per batch id, so a replayed
-batch rewrites its own partition; the table is the newest logged change per key
-without deletes.
+A streaming aggregation keeps, per key, the change with the greatest sequence number,
+so a late, older change never replaces it and a delete stays deleted until a
+later-sequenced change arrives. Each micro-batch only touches the keys it carries, and
+their newest changes are logged, one folder per batch id, so a replayed batch rewrites
+its own folder; the table is the newest logged change per key without deletes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from tierline.sources.tables import write_table
 
+from tierline.sources.tables import partition_folder
 
-def _newer_changes(schema_names: list[str], seq: str):
-    def apply(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True)
-        if rows.empty:
-            return
-        newest = rows.sort_values(seq, kind="stable").iloc[[-1]]
-        last = state.get[0] if state.exists else None
-        if last is None or int(newest[seq].iloc[0]) > last:
-            state.update((int(newest[seq].iloc[0]),))
-            yield newest[schema_names]
 
-    return apply
+def newest_changes(changes: DataFrame, key: str, seq: str) -> DataFrame:
+    """Each key's change with the greatest ``seq``; on a stream, over all that has arrived."""
+    rest = [c for c in changes.columns if c != key]
+    newest = changes.groupBy(key).agg(F.max_by(F.struct(*rest), seq).alias("_newest"))
+    return newest.select(key, "_newest.*").select(*changes.columns)
 
 
 def stream_apply_changes(stream: DataFrame, key: str, seq: str, log_path: str, checkpoint: str) -> None:
-    """Run the change stream to the end of what is available, appending applied
-    changes to ``log_path``."""
-    schema = stream.schema
-    names = stream.columns
-    applied = stream.groupBy(key).applyInPandasWithState(
-        _newer_changes(names, seq), outputStructType=schema, stateStructType=f"{seq} long",
-        outputMode="update", timeoutConf=GroupStateTimeout.NoTimeout)
-
+    """Run the change stream to the end of what is available, logging the newest change of
+    every key that a micro-batch carries below ``log_path``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_table(batch.withColumn("batch", F.lit(batch_id).cast("bigint")), log_path, mode="overwrite",
-                    partition_by=["batch"])
+        batch.write.mode("overwrite").parquet(partition_folder(log_path, batch=batch_id))
 
-    query = (applied.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    query = (newest_changes(stream, key, seq).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
              .outputMode("update").trigger(availableNow=True).start())
     query.awaitTermination()
     if query.exception() is not None:

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 
 from tierline.jobs import merge
 from tierline.jobs.common import Inputs
+from tierline.operators.dedup import latest_per_key
 from tierline.plans import silver_merge
 from tierline.session import new_work_dir
+from tierline.sources.keyed import KeyedTable
 from tierline.sources.tables import replace_partitions, write_table
 
 
@@ -53,3 +55,13 @@ def test_replaced_partitions_may_become_empty(spark, tmp_path):
     replace_partitions(spark.createDataFrame([(5, "a")], "n int, p string"), path, "p", ["a", "b", "x"])
     got = spark.read.schema("n int, p string").parquet(path).collect()
     assert sorted((r.n, r.p) for r in got) == [(3, "c"), (4, None), (5, "a")]
+
+
+def test_update_from_the_table_itself_shuffles_once(spark, tmp_path):
+    rows = spark.createDataFrame([(f"k{i % 40}", i) for i in range(100)], "k string, n int")
+    table = KeyedTable(spark, str(tmp_path / "t"), rows.schema, "k", buckets=4)
+    table.update(table.gathered(rows.filter("n < 40")))
+    newest = latest_per_key(table.gathered(table.rows().unionByName(rows)), ["_bucket", "k"], order_by="n")
+    assert newest._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    table.update(newest)
+    assert sorted(tuple(r) for r in table.rows().collect()) == sorted((f"k{i % 40}", i) for i in range(60, 100))

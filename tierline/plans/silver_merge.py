@@ -43,9 +43,9 @@ def upsert_buckets(state: KeyedTable, target: KeyedTable, batch: DataFrame, fini
     ``target`` up to date with it. Both only change in the buckets that the batch falls into,
     and repeating a batch changes nothing."""
     touched = state.buckets_of(batch)
-    newest = latest_per_key(state.rows(touched).unionByName(batch.select(*state.schema.names)), [state.key]).checkpoint(eager=True)
-    state.replace(newest, touched)
-    target.replace(finish(newest), touched)
+    both = state.gathered(state.rows(touched).unionByName(batch.select(*state.schema.names)))
+    state.update(latest_per_key(both, ["_bucket", state.key]))
+    target.follow(finish(state.rows(touched)), touched)
 
 
 def batch_audit(raw: DataFrame, prior_state: DataFrame | None = None) -> DataFrame:

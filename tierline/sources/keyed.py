@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from tierline.sources.tables import path_exists, replace_partitions
+from tierline.sources.tables import path_exists, replace_partitions, write_table
 
 #: Enough for daily loads of up to some hundred gigabytes; a table keeps the number it began with.
 BUCKETS = 32
@@ -33,7 +33,18 @@ class KeyedTable:
         stored = self.spark.read.schema(StructType([*self.schema.fields, StructField("_bucket", IntegerType())])).parquet(self.path)
         return (stored if buckets is None else stored.filter(F.col("_bucket").isin(buckets))).select(*self.schema.names)
 
-    def replace(self, rows: DataFrame, buckets: list[int]) -> None:
-        """Make ``rows`` the whole content of ``buckets``. They may come from this table if they
-        were stored elsewhere first."""
-        replace_partitions(rows.select(*self.schema.names, self._bucket().alias("_bucket")), self.path, "_bucket", buckets)
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with their ``_bucket``, each bucket in one task."""
+        return self._placed(rows).repartition("_bucket")
+
+    def update(self, rows: DataFrame) -> None:
+        """Make ``rows``, dealt out by :meth:`gathered`, the whole content of the buckets that they
+        fall into. They may come from this table: its old files go once all new ones are written."""
+        write_table(self._placed(rows), self.path, partition_by=["_bucket"], clustered=True)
+
+    def follow(self, rows: DataFrame, buckets: list[int]) -> None:
+        """Make ``rows``, read from another table with the same buckets, the whole content of ``buckets``."""
+        replace_partitions(self._placed(rows), self.path, "_bucket", buckets, clustered=True)
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.schema.names, self._bucket().alias("_bucket"))

@@ -86,3 +86,10 @@ def test_blocked_load_date_loses_the_rows_it_had(spark, sf001):
     assert accepted() == {days[1]: first[days[1]]}
     audit = spark.read.parquet(f"{base}/audit").groupBy("batch").count().collect()
     assert [r["count"] for r in audit] == [9] * len(audit) and len(audit) == 2
+
+
+def test_replay_keeps_reading_what_it_stored(spark, odd, monkeypatch):
+    files = []
+    monkeypatch.setattr(quality, "write_quarantine", lambda spark, rows, ctx: files.extend(rows.inputFiles()))
+    quality.quarantine_replay(spark, odd)
+    assert files and not any("/trips.parquet" in name for name in files)

@@ -13,7 +13,7 @@ from tierline.operators.history import merge_upsert
 from tierline.plans import trip_quality
 from tierline.plans.constraints import declared_constraints
 from tierline.plans.audit import audit_path, write_run
-from tierline.session import new_work_dir, work_root
+from tierline.session import new_work_dir, stored, work_root
 from tierline.sources.schemas import VERSIONED_TABLES
 from tierline.sources.tables import write_table
 
@@ -78,19 +78,26 @@ def quarantine_replay(spark: SparkSession, folder: str, ctx: RunContext | None =
     replayable rows into Silver trips, rewriting only the trip-date partitions they
     touch, keep the others in quarantine, and return the per-trip result."""
     inp = Inputs(spark, folder, ctx)
-    flagged, _ = flagged_trips(inp)
-    quarantined = dq.quarantine(flagged, inp.ctx)
-    result, passing = trip_quality.replay(quarantined, inp.silver_trips, inp.raw("corrections"),
-                                          inp.silver_drivers, inp.silver_customers, inp.ctx)
-    result = result.checkpoint(eager=True)
-    passing = passing.checkpoint(eager=True)
+    columns = inp.silver_trips.columns
     silver_path = new_work_dir(spark, "silver_trips")
     write_table(inp.silver_trips, silver_path, partition_by=["trip_date"])
-    silver = spark.read.schema(inp.silver_trips.schema).parquet(silver_path)
+    silver = spark.read.schema(inp.silver_trips.schema).parquet(silver_path).select(*columns)
+    # The rules see only the columns that they need; whole rows are fetched for the few trips that fail.
+    rules = trip_quality.trip_rules(inp.silver_drivers, inp.silver_customers, inp.ctx)
+    flagged = dq.flag_rules(silver.select(*trip_quality.QUARANTINE_COLUMNS), rules)
+    failures = stored(flagged.filter(F.size("_dq_failed_rules") > 0)
+                      .select(F.col("TripID").alias("_id"), F.col("TripCode").alias("_code"), "_dq_failed_rules"), "failures")
+    suspects = stored(silver.join(failures, silver.TripID.eqNullSafe(failures._id), "left_semi"), "suspects")
+    quarantined = dq.quarantine(suspects.join(failures, suspects.TripCode.eqNullSafe(failures._code))
+                                .select(*columns, "_dq_failed_rules"), inp.ctx)
+    replayed = stored(trip_quality.replay(suspects, silver, inp.raw("corrections"), inp.silver_drivers,
+                                          inp.silver_customers, inp.ctx), "replayed")
+    result, passing = trip_quality.replay_result(replayed)
+    passing = stored(passing.select(*columns), "passing")
     touched = passing.select("trip_date").distinct()
     affected = silver.join(F.broadcast(touched), "trip_date", "left_semi")
-    merged = merge_upsert(affected, passing, ["TripCode"], order_by=None).checkpoint(eager=True)
-    write_table(merged, silver_path, mode="overwrite", partition_by=["trip_date"])
+    # The old files of the touched dates go once all new ones are written.
+    write_table(merge_upsert(affected, passing, ["TripCode"], order_by=None), silver_path, partition_by=["trip_date"])
     write_quarantine(spark, quarantined.join(result.filter("replayable"), "TripID", "left_anti"), inp.ctx)
     return result
 

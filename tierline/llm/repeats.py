@@ -80,6 +80,8 @@ def find_cells(units: np.ndarray, window: int, gram: int) -> Cells:
 LARGE_GRAM = 256
 #: Cells gathered in a task before copies among them are merged.
 FLUSH_CELLS = 1_000_000
+#: Documents handled at a time; with their results they are all that a task holds besides its input.
+SLICE_DOCS = 250
 UNIQUE, FEW, MANY = 0, 1, 2
 INTERVALS = "doc long, start long, windows long"
 
@@ -102,6 +104,12 @@ class Windows:
     join: Callable[[Sequence], bytes]
 
 
+def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, SLICE_DOCS):
+            yield batch.slice(at, SLICE_DOCS)
+
+
 def _table(columns: list, names: list[str]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
 
@@ -128,7 +136,7 @@ def _own_cells(texts: DataFrame, kind: Windows) -> DataFrame:
     MANY, by how many other cells share the anchor."""
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, parts, waiting = kind.hashes(), [], 0
-        for batch in batches:
+        for batch in in_slices(batches):
             for doc, data in zip(batch["doc"].to_pylist(), batch["data"].to_pylist()):
                 found = find_cells(hashes(kind.split(zlib.decompress(data))), kind.length, kind.gram)
                 parts.append((found.gram, found.content, np.full(len(found.gram), doc, np.int64), found.start))
@@ -150,14 +158,21 @@ def _own_cells(texts: DataFrame, kind: Windows) -> DataFrame:
         F.collect_list(F.col("at.start") * 4 + state).alias("own"))
 
 
+def _single_windows(parts: list[tuple]) -> pa.RecordBatch:
+    prints, doc, places = (np.concatenate(column) for column in zip(*parts))
+    count = len(places)
+    return _table([np.full(count, MANY, np.int32), prints, doc, places, np.ones(count, np.int64), pa.nulls(count, pa.binary())],
+                  ["state", "key", "doc", "start", "windows", "data"])
+
+
 def _open_cells(texts: DataFrame, own: DataFrame, kind: Windows) -> DataFrame:
     """Rows of three kinds: runs of windows that repeat earlier ones (UNIQUE), cells to compare
     with few others, with their text (FEW), and single windows of the others (MANY). The
     latter's cells count as repeated too, but for windows that turn out to be the first."""
     def sort_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = kind.hashes()
-        for batch in batches:
-            rows = []
+        for batch in in_slices(batches):
+            rows, single = [], []
             for doc, data, own in zip(batch["doc"].to_pylist(), batch["data"].to_pylist(), batch["own"]):
                 parts = kind.split(zlib.decompress(data))
                 units = hashes(parts)
@@ -183,8 +198,9 @@ def _open_cells(texts: DataFrame, own: DataFrame, kind: Windows) -> DataFrame:
                 many = np.flatnonzero(state == MANY)
                 if len(many):
                     places = np.concatenate([np.arange(cells.start[i], ends[i]) for i in many])
-                    prints = window_prints(units, kind.length)[places]
-                    rows += [(MANY, p, doc, place, 1, None) for p, place in zip(prints, places)]
+                    single.append((window_prints(units, kind.length)[places], np.full(len(places), doc, np.int64), places))
+            if single:
+                yield _single_windows(single)
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (
                     pa.int32(), *[pa.int64()] * 4, pa.binary()))], ["state", "key", "doc", "start", "windows", "data"])
@@ -211,7 +227,7 @@ def compressed_texts(docs: DataFrame, id_column: str, text_column: str) -> DataF
     """(doc, data): ids and compressed UTF-8 texts, null as empty; half the size to shuffle."""
     @F.arrow_udf("binary")
     def shrink(texts: pa.Array) -> pa.Array:
-        return pa.array([zlib.compress((text or "").encode(), 1) for text in texts.to_pylist()], pa.binary())
+        return pa.array([zlib.compress((text.as_py() or "").encode(), 1) for text in texts], pa.binary())
 
     return docs.select(F.col(id_column).cast("long").alias("doc"), shrink(F.col(text_column)).alias("data"))
 
@@ -237,7 +253,7 @@ def remove_repeats(docs: DataFrame, kind: Windows, compare: Callable[[DataFrame]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = kind.hashes()
-        for batch in batches:
+        for batch in in_slices(batches):
             rows = []
             for doc, data, starts, windows in zip(batch["doc"].to_pylist(), batch["data"].to_pylist(),
                                                   batch["starts"], batch["windows"]):

@@ -78,8 +78,8 @@ def find_cells(units: np.ndarray, window: int, gram: int) -> Cells:
 
 #: Grams with more distinct cells than this are settled by hashes of single windows.
 LARGE_GRAM = 256
-#: Cells gathered in a task before copies among them are merged.
-FLUSH_CELLS = 1_000_000
+#: Cells gathered in a task before copies among them are merged, at about 200 bytes each.
+FLUSH_CELLS = 250_000
 #: Documents handled at a time; with their results they are all that a task holds besides its input.
 SLICE_DOCS = 250
 UNIQUE, FEW, MANY = 0, 1, 2
@@ -114,18 +114,21 @@ def _table(columns: list, names: list[str]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
 
 
-def _merge_cells(parts: list[tuple]) -> pa.RecordBatch:
+def _merge_cells(parts: list[np.ndarray]) -> pa.RecordBatch:
     """The first place of each distinct cell. Grams with very many cells are spread over
-    salts, and a row that starts at -1 tells the cells of other tasks so."""
-    gram, content, doc, start = (np.concatenate(column) for column in zip(*parts))
+    salts, and a row that starts at -1 tells the cells of other tasks so. Empties ``parts``."""
+    gram, content, doc, start = np.concatenate(parts, axis=1)
+    parts.clear()
     order = np.lexsort((start, doc, content, gram))
-    gram, content, doc, start = gram[order], content[order], doc[order], start[order]
+    gram, content = gram[order], content[order]
     new = np.ones(len(gram), bool)
     new[1:] = (gram[1:] != gram[:-1]) | (content[1:] != content[:-1])
-    gram, content, doc, start = gram[new], content[new], doc[new], start[new]
-    grams, of, cells = np.unique(gram, return_inverse=True, return_counts=True)
-    salt = np.where(cells[of] > LARGE_GRAM, 1 + content % 1021, 0)
-    large = grams[cells > LARGE_GRAM]
+    gram, content, order = gram[new], content[new], order[new]
+    doc, start = doc[order], start[order]
+    first = np.flatnonzero(np.append(True, gram[1:] != gram[:-1]))
+    cells = np.diff(np.append(first, len(gram)))
+    salt = np.where(np.repeat(cells > LARGE_GRAM, cells), 1 + content % 1021, 0)
+    large = gram[first[cells > LARGE_GRAM]]
     zero = np.zeros(len(large), np.int64)
     return _table([np.append(gram, large), np.append(salt, zero), np.append(content, zero), np.append(doc, zero),
                    np.append(start, zero - 1)], ["gram", "salt", "content", "doc", "start"])
@@ -133,17 +136,17 @@ def _merge_cells(parts: list[tuple]) -> pa.RecordBatch:
 
 def _own_cells(texts: DataFrame, kind: Windows) -> DataFrame:
     """Per document, the cells that start nowhere earlier: 4 * first window + UNIQUE, FEW or
-    MANY, by how many other cells share the anchor."""
+    MANY, by how many other cells share the anchor. ``texts`` are not compressed."""
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, parts, waiting = kind.hashes(), [], 0
         for batch in in_slices(batches):
             for doc, data in zip(batch["doc"].to_pylist(), batch["data"].to_pylist()):
-                found = find_cells(hashes(kind.split(zlib.decompress(data))), kind.length, kind.gram)
-                parts.append((found.gram, found.content, np.full(len(found.gram), doc, np.int64), found.start))
+                found = find_cells(hashes(kind.split(data or b"")), kind.length, kind.gram)
+                parts.append(np.stack([found.gram, found.content, np.full(len(found.gram), doc, np.int64), found.start]))
                 waiting += len(found.gram)
                 if waiting > FLUSH_CELLS:
                     yield _merge_cells(parts)
-                    parts, waiting = [], 0
+                    waiting = 0
         if waiting:
             yield _merge_cells(parts)
 
@@ -223,13 +226,13 @@ def _covered(count: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.cumsum(change[:count]) > 0
 
 
-def compressed_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """(doc, data): ids and compressed UTF-8 texts, null as empty; half the size to shuffle."""
+def compressed(texts: DataFrame) -> DataFrame:
+    """(doc, data) with compressed data, null as empty; half the size to shuffle."""
     @F.arrow_udf("binary")
-    def shrink(texts: pa.Array) -> pa.Array:
-        return pa.array([zlib.compress((text.as_py() or "").encode(), 1) for text in texts], pa.binary())
+    def shrink(data: pa.Array) -> pa.Array:
+        return pa.array((zlib.compress(text.as_py() or b"", 1) for text in data), pa.binary())
 
-    return docs.select(F.col(id_column).cast("long").alias("doc"), shrink(F.col(text_column)).alias("data"))
+    return texts.select("doc", shrink("data").alias("data"))
 
 
 def remove_repeats(docs: DataFrame, kind: Windows, compare: Callable[[DataFrame], DataFrame], id_column: str,
@@ -242,9 +245,10 @@ def remove_repeats(docs: DataFrame, kind: Windows, compare: Callable[[DataFrame]
     ``(doc, start, windows)``. Copies of a cell are merged before, and never compared.
     Rows that share an id count as one document; rows without an id stay whole.
     """
-    texts = compressed_texts(docs, id_column, text_column)
-    known = texts.filter("doc IS NOT NULL")
-    cells = stored(_open_cells(known, _own_cells(known, kind), kind), "cells")
+    plain = docs.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).cast("binary").alias("data"))
+    texts, known = compressed(plain), plain.filter("doc IS NOT NULL")
+    # Own cells come from plain texts, since compressing them first takes a second Python worker per task.
+    cells = stored(_open_cells(compressed(known), _own_cells(known, kind), kind), "cells")
     first = (cells.filter(F.col("state") == MANY).groupBy("key").agg(F.min(F.struct("doc", "start")).alias("at"))
              .select("at.doc", "at.start", F.lit(0).cast("long").alias("windows")))
     repeated = (cells.filter(F.col("state") == UNIQUE).select("doc", "start", "windows").unionByName(first)
